@@ -8,12 +8,18 @@ session's shared workspace (see ``shelfwise.session.workspace``).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import cleaning, gold, reports
+from shelfwise.plans import features as feat
+from shelfwise.plans import insights as ins
+from shelfwise.plans import recommender as rec
 from shelfwise.plans.silver import silver
 from shelfwise.session import workspace
-from shelfwise.sources.tables import raw_tables, read_dataset_table
+from shelfwise.sources.sinks import completed_table_exists, fingerprint
+from shelfwise.sources.tables import raw_tables, read_dataset_table, table_path
 
 
 def _silver(spark: SparkSession, data: str) -> DataFrame:
@@ -131,3 +137,178 @@ def age_year_cells(spark: SparkSession, data: str) -> DataFrame:
 
 def age_year_matrix(spark: SparkSession, data: str) -> DataFrame:
     return reports.age_year_matrix(reports.age_year_cells(_bands(spark, data)))
+
+
+# ---- model features and recommender -------------------------------------------------
+
+_MODEL_LOCK = threading.Lock()
+
+
+class ModelContext:
+    """Features, dictionaries, split and trained model derived from one dataset."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self.users = spark.read.parquet(f"{root}/user_dictionary")
+        self.items = spark.read.parquet(f"{root}/item_dictionary")
+        self.features = spark.read.parquet(f"{root}/features")
+        self.split = feat.train_test_split(self.features)
+        self.train = rec.training_rows(self.split)
+        self.test = rec.test_rows(self.split)
+        self.model = rec.load_model(root)
+
+
+def model_context(spark: SparkSession, data: str) -> ModelContext:
+    """Build (once per input version) the features and model that the model jobs share.
+
+    The layers are keyed by a fingerprint of the input files, so they are
+    rebuilt when the inputs change and reused otherwise.
+    """
+    fp = fingerprint(spark, [table_path(data, n) for n in ("books", "users", "ratings")])
+    root = f"{workspace(spark, data)}/models/shared-{fp}"
+    with _MODEL_LOCK:
+        if not completed_table_exists(spark, f"{root}/als/itemFactors"):
+            written = feat.build_features(_silver(spark, data), root)
+            if not written["written"]:
+                raise ValueError("no Silver rows: there is nothing to train on")
+            features = spark.read.parquet(written["features"])
+            model = rec.fit(rec.training_rows(feat.train_test_split(features)))
+            rec.save_model(model, root)
+    return ModelContext(spark, root)
+
+
+def user_index_dictionary(spark: SparkSession, data: str) -> DataFrame:
+    """Build and save the user dictionary beside the features; return it."""
+    root = f"{workspace(spark, data)}/gold"
+    feat.build_features(_silver(spark, data), root)
+    return spark.read.parquet(f"{root}/user_dictionary")
+
+
+def item_index_dictionary(spark: SparkSession, data: str) -> DataFrame:
+    root = f"{workspace(spark, data)}/gold"
+    feat.build_features(_silver(spark, data), root)
+    return spark.read.parquet(f"{root}/item_dictionary")
+
+
+def model_features(spark: SparkSession, data: str) -> DataFrame:
+    """Write the Gold features with their dictionaries; return the features."""
+    root = f"{workspace(spark, data)}/gold"
+    feat.build_features(_silver(spark, data), root)
+    return spark.read.parquet(f"{root}/features")
+
+
+def decoded_features(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
+    return feat.decoded_features(ctx.features, ctx.users, ctx.items, books)
+
+
+def train_test_split(spark: SparkSession, data: str) -> DataFrame:
+    return model_context(spark, data).split
+
+
+def train_recommender(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:
+    """Build features, fit the recommender and save it under a run-stamped folder.
+
+    Returns the saved model's factors, read back from the saved copy.
+    """
+    ws = workspace(spark, data)
+    written = feat.build_features(_silver(spark, data), f"{ws}/gold")
+    features = spark.read.parquet(written["features"])
+    model = rec.fit(rec.training_rows(feat.train_test_split(features)))
+    model_dir = f"{ws}/models/{run_id or rec.run_stamp()}"
+    rec.save_model(model, model_dir, spark.read.parquet(written["users"]), spark.read.parquet(written["items"]))
+    return rec.factor_rows(rec.load_model(model_dir))
+
+
+def alternating_factor_fit(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    return rec.factor_fit(ctx.model, ctx.train)
+
+
+def score_pairs(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    return rec.score_pairs(ctx.model, ctx.test)
+
+
+def evaluate_recommender(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    return rec.evaluate(rec.score_pairs(ctx.model, ctx.test), ctx.train)
+
+
+def recommend_top_n(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
+    return rec.decode_user_recs(rec.recommend_top_n(ctx.model), ctx.users, ctx.items, books)
+
+
+def recommend_excluding_rated(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
+    recs = rec.recommend_excluding_rated(ctx.model, ctx.features)
+    return rec.decode_user_recs(recs, ctx.users, ctx.items, books)
+
+
+def recommend_readers_for_book(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    return rec.decode_item_recs(rec.recommend_readers(ctx.model), ctx.users, ctx.items)
+
+
+def rmse_by_age_group(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    profiles = cleaning.users_clean(read_dataset_table(spark, data, "users"))
+    return rec.rmse_by_age_group(rec.score_pairs(ctx.model, ctx.test), ctx.users, profiles)
+
+
+def cold_start_recommendations(spark: SparkSession, data: str) -> DataFrame:
+    ctx = model_context(spark, data)
+    profiles = cleaning.users_clean(read_dataset_table(spark, data, "users"))
+    trained = ctx.train.select("user_index").distinct().join(ctx.users, "user_index").select("user_id")
+    fallback = gold.top_books_min_support(gold.book_summary(_silver(spark, data)))
+    return rec.cold_start(profiles, trained, fallback)
+
+
+# ---- insights -----------------------------------------------------------------------
+
+def user_age_distribution(spark: SparkSession, data: str) -> DataFrame:
+    return ins.user_age_distribution(_silver(spark, data))
+
+
+def books_rated_by_location(spark: SparkSession, data: str) -> DataFrame:
+    return ins.books_rated_by_location(_silver(spark, data))
+
+
+def heavy_raters(spark: SparkSession, data: str) -> DataFrame:
+    return ins.heavy_raters(_silver(spark, data))
+
+
+def repeated_pairs(spark: SparkSession, data: str) -> DataFrame:
+    return ins.repeated_pairs(_silver(spark, data))
+
+
+def approx_distinct_readers_per_book(spark: SparkSession, data: str) -> DataFrame:
+    return ins.approx_distinct_readers_per_book(_silver(spark, data))
+
+
+def approx_distinct_books_by_location(spark: SparkSession, data: str) -> DataFrame:
+    return ins.approx_distinct_books_by_location(_silver(spark, data))
+
+
+def approx_rating_quantiles_per_book(spark: SparkSession, data: str) -> DataFrame:
+    return ins.approx_rating_quantiles_per_book(_silver(spark, data))
+
+
+def approx_heavy_books(spark: SparkSession, data: str) -> DataFrame:
+    return ins.approx_heavy_books(_silver(spark, data))
+
+
+def unmatched_isbns(spark: SparkSession, data: str) -> DataFrame:
+    return ins.unmatched_isbns(read_dataset_table(spark, data, "books"), read_dataset_table(spark, data, "ratings"))
+
+
+def publication_years(spark: SparkSession, data: str) -> DataFrame:
+    return ins.publication_years(read_dataset_table(spark, data, "books"))
+
+
+def drop_manifest(spark: SparkSession, data: str) -> DataFrame:
+    return ins.drop_manifest(read_dataset_table(spark, data, "ratings"))

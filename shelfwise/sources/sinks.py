@@ -41,3 +41,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def completed_table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table was fully committed at ``path`` (its success marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, paths) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times).
+
+    It changes whenever an input table is rewritten, so derived layers keyed by
+    it are rebuilt. Only file metadata is listed; no data is read.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jpath.getFileSystem(conf)
+        if not fs.exists(jpath):
+            entries.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(jpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
