@@ -18,6 +18,7 @@ from shelfwise.plans import insights as ins
 from shelfwise.plans import recommender as rec
 from shelfwise.plans.silver import silver
 from shelfwise.session import workspace
+from shelfwise.sources import csv_lines
 from shelfwise.sources.sinks import completed_table_exists, fingerprint
 from shelfwise.sources.tables import raw_tables, read_dataset_table, table_path
 
@@ -312,3 +313,53 @@ def publication_years(spark: SparkSession, data: str) -> DataFrame:
 
 def drop_manifest(spark: SparkSession, data: str) -> DataFrame:
     return ins.drop_manifest(read_dataset_table(spark, data, "ratings"))
+
+
+# ---- landed CSV files -----------------------------------------------------------------
+
+def csv_books_inferred(spark: SparkSession, data: str) -> DataFrame:
+    return csv_lines.books_csv_inferred(read_dataset_table(spark, data, "landing_lines"))
+
+
+def csv_books_tolerant(spark: SparkSession, data: str) -> DataFrame:
+    return csv_lines.books_csv_tolerant(read_dataset_table(spark, data, "landing_lines"))
+
+
+# ---- layers: Bronze, the daily refresh, ORC copies and SQL views ---------------------
+
+def _sources(spark: SparkSession, data: str) -> dict[str, DataFrame]:
+    return dict(zip(("books", "users", "ratings"), raw_tables(spark, data)))
+
+
+def bronze_ingest(spark: SparkSession, data: str) -> DataFrame:
+    from shelfwise.plans.bronze import bronze_ingest as land
+    return land(spark, _sources(spark, data), workspace(spark, data))
+
+
+def refresh_all(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:
+    from shelfwise.plans.refresh import refresh_all as refresh
+    return refresh(spark, _sources(spark, data), f"{workspace(spark, data)}/refresh",
+                   run_id or rec.run_stamp())
+
+
+def orc_export(spark: SparkSession, data: str) -> DataFrame:
+    from shelfwise.plans.refresh import orc_export as export
+    ws = workspace(spark, data)
+    silver_path = f"{ws}/silver"
+    from shelfwise.plans.silver import build_silver
+    silver_table = build_silver(*raw_tables(spark, data), silver_path)
+    gold.write_book_summary(silver_table, f"{ws}/gold/book_summary")
+    feat.build_features(silver_table, f"{ws}/gold")
+    tables = {"silver": silver_table,
+              "book_summary": spark.read.parquet(f"{ws}/gold/book_summary"),
+              "model_features": spark.read.parquet(f"{ws}/gold/features")}
+    return export(spark, tables, ws)
+
+
+def sql_over_layers(spark: SparkSession, data: str) -> DataFrame:
+    """Refresh the layers (without training), register them as views and query them with SQL."""
+    from shelfwise.plans.refresh import LAYER_OVERVIEW_SQL, refresh_all as refresh, register_layers
+    root = f"{workspace(spark, data)}/views"
+    refresh(spark, _sources(spark, data), root, "views", train=False).collect()
+    register_layers(spark, root)
+    return spark.sql(LAYER_OVERVIEW_SQL)
