@@ -75,3 +75,8 @@ def in_closed_range(value, lo, hi) -> Column:
     """``lo <= value <= hi``, false (never null) for a null value."""
     v = _as_col(value)
     return F.coalesce(v.between(lo, hi), F.lit(False))
+
+
+def current_year() -> Column:
+    """This year by the session clock, for callers that want a moving year bound."""
+    return F.year(F.current_date())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import lenient_int, parse_age
 from shelfwise.operators.dedup import first_by_lineage
+from shelfwise.operators.multiset import except_all
 from shelfwise.sources.schemas import BOOKS, RATINGS, USERS
 from shelfwise.sources.tables import conform
 
@@ -45,28 +46,30 @@ def users_clean(users: DataFrame) -> DataFrame:
     return users_kept_lines(users).select("user_id", "location", parse_age("age").alias("age"))
 
 
-def ratings_clean(ratings: DataFrame) -> DataFrame:
-    """Rating events whose text converts to a non-negative integer.
+def ratings_clean(ratings: DataFrame, min_rating: int = 0) -> DataFrame:
+    """Rating events whose text converts to an integer of at least ``min_rating``.
 
     Everything else stays: repeats, re-rated pairs, unknown readers and books.
-    There is no upper bound, so 11 stays; zero means "read, not scored".
+    There is no upper bound, so 11 stays; zero means "read, not scored" and is
+    kept by default (``min_rating=1`` keeps explicit scores only).
     """
     ratings = conform(ratings, RATINGS, "ratings")
     parsed = ratings.withColumn("rating", lenient_int("rating"))
-    return parsed.where(F.col("rating") >= 0).select(*[f.name for f in RATINGS.fields])
+    return parsed.where(F.col("rating") >= min_rating).select(*[f.name for f in RATINGS.fields])
 
 
 def rejected_books(books: DataFrame) -> DataFrame:
     """Every catalogue row that cleaning does not keep, with the reason.
 
-    The difference is a multiset difference (``exceptAll``): one copy of each
-    kept line is removed, so extra copies of an exactly repeated line are
-    quarantined as duplicates. Spark plans it as an aggregation with map-side
-    combine, so heavily repeated lines do not pile up in one task.
+    The difference is a multiset difference: one copy of each kept line is
+    removed, so extra copies of an exactly repeated line are quarantined as
+    duplicates. Copies are counted with a map-side-combined aggregation and
+    re-emitted in chunks spread over all tasks, so a heavily repeated line
+    does not pile up in one task.
     """
     books = conform(books, BOOKS, "books")
     kept = books_kept_lines(books).select(*books.columns)
-    dropped = books.exceptAll(kept)
+    dropped = except_all(books, kept)
     reason = (F.when(F.col("isbn").isNull(), "no_isbn")
                .when(F.col("title").isNull(), "no_title")
                .otherwise("duplicate_isbn"))
@@ -77,7 +80,7 @@ def rejected_users(users: DataFrame) -> DataFrame:
     """Every profile row that cleaning does not keep, with the reason."""
     users = conform(users, USERS, "users")
     kept = users_kept_lines(users).select(*users.columns)
-    dropped = users.exceptAll(kept)
+    dropped = except_all(users, kept)
     reason = F.when(F.col("user_id").isNull(), "no_user_id").otherwise("duplicate_user")
     return dropped.withColumn("reason", reason)
 

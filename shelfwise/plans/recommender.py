@@ -39,6 +39,11 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_P
     return als
 
 
+def default_blocks(spark) -> int:
+    """Factor blocks per side: at least MLlib's 10, and one per task slot on larger clusters."""
+    return max(10, spark.sparkContext.defaultParallelism)
+
+
 def training_rows(split: DataFrame) -> DataFrame:
     """The 'train' part of a split, with integer indices as ALS expects."""
     return (split.where(F.col("part") == "train")
@@ -55,7 +60,12 @@ def test_rows(split: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, **params) -> ALSModel:
-    """Fit explicit-feedback ALS on training rows (zeros are scores)."""
+    """Fit explicit-feedback ALS on training rows (zeros are scores).
+
+    Unless given, the block count follows the cluster's parallelism so that
+    each solve step uses every task slot.
+    """
+    params.setdefault("num_blocks", default_blocks(train.sparkSession))
     return als_estimator(**params).fit(train)
 
 

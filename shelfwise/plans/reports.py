@@ -84,6 +84,11 @@ def top_titles_display(top_titles: DataFrame) -> DataFrame:
         "title", "avg_rating", two_decimal_label("avg_rating").alias("label"))
 
 
+def slice_group(top_titles: DataFrame, group: str) -> DataFrame:
+    """One age band's rows of a per-band report."""
+    return top_titles.where(F.col("age_group") == group)
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How often each numeric rating value occurs in the raw ratings."""
     values = conform(ratings, RATINGS, "ratings").select(decimal_number("rating").alias("rating"))

@@ -57,3 +57,8 @@ def read_dataset_table(spark: SparkSession, dataset_dir: str, name: str) -> Data
 def raw_tables(spark: SparkSession, dataset_dir: str):
     """The three landed tables (books, users, ratings) of a dataset folder."""
     return tuple(read_dataset_table(spark, dataset_dir, n) for n in ("books", "users", "ratings"))
+
+
+def preview(df: DataFrame, n: int = 5) -> tuple[str, list]:
+    """The schema and the first ``n`` rows, for a quick look; only ``n`` rows are fetched."""
+    return df.schema.simpleString(), df.limit(n).collect()

@@ -64,3 +64,14 @@ def test_summary_requires_columns(raw):
 def test_explicit_summary_drops_zero_only_books(raw):
     rows = {r["isbn"]: r["num_ratings"] for r in gold.explicit_book_summary(silver(*raw)).collect()}
     assert rows["000000002X"] == 1 and rows["0000000011"] == 3
+
+
+def test_summary_can_fall_back_to_empty(spark, raw, scratch):
+    from shelfwise.sources.schemas import BOOK_SUMMARY
+    gold.write_book_summary(silver(*raw).drop("title"), f"{scratch}/s", on_missing="empty")
+    written = spark.read.parquet(f"{scratch}/s")
+    assert written.count() == 0 and written.schema == BOOK_SUMMARY
+
+
+def test_min_rating_keeps_explicit_scores(raw):
+    assert all(r["rating"] >= 1 for r in cleaning.ratings_clean(raw[2], min_rating=1).collect())
