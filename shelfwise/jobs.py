@@ -19,12 +19,29 @@ from shelfwise.plans import recommender as rec
 from shelfwise.plans.silver import silver
 from shelfwise.session import workspace
 from shelfwise.sources import csv_lines
-from shelfwise.sources.sinks import completed_table_exists, fingerprint
+from shelfwise.sources.sinks import completed_table_exists, fingerprint, replace_table
 from shelfwise.sources.tables import raw_tables, read_dataset_table, table_path
 
 
+_SILVER_LOCK = threading.Lock()
+
+
+def _input_version(spark: SparkSession, data: str) -> str:
+    return fingerprint(spark, [table_path(data, n) for n in ("books", "users", "ratings")])
+
+
 def _silver(spark: SparkSession, data: str) -> DataFrame:
-    return silver(*raw_tables(spark, data))
+    """The Silver layer of the dataset's current input version.
+
+    It is written once per version of the input files (like the daily Silver
+    layer) and every Silver-based job reads it back, so the cleaning joins run
+    once instead of once per job, and later jobs scan Parquet with pruning.
+    """
+    path = f"{workspace(spark, data)}/versions/{_input_version(spark, data)}/silver"
+    with _SILVER_LOCK:
+        if not completed_table_exists(spark, path):
+            replace_table(silver(*raw_tables(spark, data)), path)
+    return spark.read.parquet(path)
 
 
 def _bands(spark: SparkSession, data: str) -> DataFrame:
@@ -165,8 +182,7 @@ def model_context(spark: SparkSession, data: str) -> ModelContext:
     The layers are keyed by a fingerprint of the input files, so they are
     rebuilt when the inputs change and reused otherwise.
     """
-    fp = fingerprint(spark, [table_path(data, n) for n in ("books", "users", "ratings")])
-    root = f"{workspace(spark, data)}/models/shared-{fp}"
+    root = f"{workspace(spark, data)}/versions/{_input_version(spark, data)}/model"
     with _MODEL_LOCK:
         if not completed_table_exists(spark, f"{root}/als/itemFactors"):
             written = feat.build_features(_silver(spark, data), root)
