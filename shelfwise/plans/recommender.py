@@ -132,6 +132,11 @@ def evaluate(scored: DataFrame, train: DataFrame) -> DataFrame:
         F.sqrt(F.avg(base_err * base_err)).alias("baseline"))
 
 
+def _is_zero(features):
+    """True for an all-zero factor (non-negative factors, so the sum of values is zero)."""
+    return F.aggregate(features, F.lit(0.0).cast("double"), lambda acc, x: acc + F.abs(x)) == 0
+
+
 def _ranked(recs: DataFrame, key: str, other: str, n: int) -> DataFrame:
     """Flatten MLlib's recommendation arrays and number them by score, ties to the smaller index."""
     flat = recs.select(key, F.explode("recommendations").alias("r")).select(
@@ -140,18 +145,45 @@ def _ranked(recs: DataFrame, key: str, other: str, n: int) -> DataFrame:
     return flat.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
+def _smallest_ids(factors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` smallest ids having a factor, with positions 1..k (a bounded table)."""
+    ids = factors.select(F.col("id").cast("int").alias("id"))
+    return ids.orderBy("id").limit(k).withColumn("pos", F.row_number().over(Window.orderBy("id")).cast("int"))
+
+
+def _all_ties(zero_keys: DataFrame, key: str, other: str, other_factors: DataFrame, n: int) -> DataFrame:
+    """Lists of keys whose factor is zero: every candidate scores 0, so the
+    ``n`` smallest candidate ids win. The candidate table has at most ``n`` rows
+    and is broadcast to the keys' rank slots."""
+    firsts = _smallest_ids(other_factors, n).select(F.col("pos").alias("rank"), F.col("id").alias(other))
+    slots = zero_keys.select(key, F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank"))
+    return slots.join(F.broadcast(firsts), "rank").select(key, other, F.lit(0.0).cast("float").alias("score"),
+                                                          F.col("rank").cast("int"))
+
+
+def _top_with_ties(recs: DataFrame, keys: DataFrame, key: str, other: str, other_factors: DataFrame,
+                   n: int) -> DataFrame:
+    zero = keys.where(_is_zero("features")).select(F.col("id").cast("int").alias(key))
+    ranked = _ranked(recs, key, other, n).join(zero, key, "left_anti")
+    return ranked.unionByName(_all_ties(zero, key, other, other_factors, n))
+
+
 def recommend_top_n(model: ALSModel, n: int = TOP_N) -> DataFrame:
     """The ``n`` highest-scoring items for every user with a factor (rated ones may appear).
 
     MLlib scores blocks of user factors against blocks of item factors and keeps
-    a bounded top-n per block, so no pair list is ever materialised.
+    a bounded top-n per block, so no pair list is ever materialised. Users
+    whose factor is zero score every item 0; their lists are the ``n``
+    smallest item indices, as ties go to the smaller index.
     """
-    return _ranked(model.recommendForAllUsers(n), "user_index", "item_index", n)
+    return _top_with_ties(model.recommendForAllUsers(n), model.userFactors, "user_index", "item_index",
+                          model.itemFactors, n)
 
 
 def recommend_readers(model: ALSModel, n: int = TOP_N) -> DataFrame:
-    """The ``n`` highest-scoring users for every item with a factor."""
-    return _ranked(model.recommendForAllItems(n), "item_index", "user_index", n)
+    """The ``n`` highest-scoring users for every item with a factor (zero items: smallest user indices)."""
+    return _top_with_ties(model.recommendForAllItems(n), model.itemFactors, "item_index", "user_index",
+                          model.userFactors, n)
 
 
 def recommend_excluding_rated(model: ALSModel, rated: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -159,31 +191,37 @@ def recommend_excluding_rated(model: ALSModel, rated: DataFrame, n: int = TOP_N)
 
     Each user asks for ``n`` plus at least its number of rated items, so that
     after removing rated items at least ``n`` remain when they exist. Users are
-    grouped by that count rounded up to a power of two, so one heavy rater only
-    enlarges the request of its own group; the number of groups grows with the
-    logarithm of the largest count.
+    grouped by that count rounded up to a power of four, so one heavy rater only
+    enlarges the request of its own group and the number of groups grows with
+    the logarithm of the largest count. Users with a zero factor take the
+    smallest unrated item indices (all scores tie at 0), from a candidate list
+    of the group's bounded request size.
     """
+    spark = model.userFactors.sparkSession
     pairs = rated.select(F.col("user_index").cast("int").alias("user_index"),
                          F.col("item_index").cast("int").alias("item_index")).distinct()
-    known = model.userFactors.select(F.col("id").cast("int").alias("user_index"))
+    users = model.userFactors.select(F.col("id").cast("int").alias("user_index"),
+                                     _is_zero("features").alias("zero"))
     per_user = pairs.groupBy("user_index").agg(F.count(F.lit(1)).alias("n_rated"))
-    sized = (known.join(per_user, "user_index", "left")
+    sized = (users.join(per_user, "user_index", "left")
                   .withColumn("n_rated", F.coalesce("n_rated", F.lit(0)))
-                  .withColumn("bucket", F.ceil(F.log2(F.col("n_rated") + 1)).cast("int")))
+                  .withColumn("bucket", F.ceil(F.log(4.0, F.col("n_rated") + 1)).cast("int")))
     buckets = sorted(r["bucket"] for r in sized.select("bucket").distinct().collect())
     parts = []
     for b in buckets:
-        subset = sized.where(F.col("bucket") == b).select("user_index")
-        k = n + (1 << b)
-        recs = model.recommendForUserSubset(subset, k)
-        flat = recs.select("user_index", F.explode("recommendations").alias("r")).select(
+        k = n + (4 ** b)
+        group = sized.where(F.col("bucket") == b)
+        scored = model.recommendForUserSubset(group.where(~F.col("zero")).select("user_index"), k)
+        parts.append(scored.select("user_index", F.explode("recommendations").alias("r")).select(
             "user_index", F.col("r.item_index").cast("int").alias("item_index"),
-            F.col("r.rating").cast("float").alias("score"))
-        parts.append(flat)
+            F.col("r.rating").cast("float").alias("score")))
+        firsts = _smallest_ids(model.itemFactors, k).select(F.col("pos").alias("_pos"),
+                                                            F.col("id").alias("item_index"))
+        slots = group.where(F.col("zero")).select("user_index", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_pos"))
+        parts.append(slots.join(F.broadcast(firsts), "_pos").select(
+            "user_index", "item_index", F.lit(0.0).cast("float").alias("score")))
     if not parts:
-        empty = model.userFactors.sparkSession.createDataFrame(
-            [], "user_index int, item_index int, score float, rank int")
-        return empty
+        return spark.createDataFrame([], "user_index int, item_index int, score float, rank int")
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)

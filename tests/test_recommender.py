@@ -113,3 +113,22 @@ def test_hash_split_keeps_pairs_together(planted):
     parts = feat.train_test_split(doubled).groupBy("user_index", "item_index").agg(
         F.count_distinct("part").alias("sides")).where("sides > 1")
     assert parts.count() == 0
+
+
+def test_zero_factor_users_get_smallest_indices(spark):
+    # Made-up ratings: users 0-3 rate everything 0, so non-negative ALS gives them zero factors.
+    rows = [(float(u), float(i), 0.0 if u < 4 else float(1 + (u * i) % 5)) for u in range(20) for i in range(15)]
+    df = spark.createDataFrame(rows, "user_index double, item_index double, rating float")
+    model = rec.fit(rec.training_rows(feat.train_test_split(df, train_percent=100)))
+    zero_users = {r["id"] for r in model.userFactors.collect() if not any(r["features"])}
+    assert zero_users >= {0, 1, 2, 3}
+    items = sorted(r["id"] for r in model.itemFactors.collect())
+    got = {}
+    for r in rec.recommend_top_n(model, 5).collect():
+        got.setdefault(r["user_index"], []).append((r["rank"], r["item_index"], r["score"]))
+    for u in zero_users:
+        assert sorted(got[u]) == [(k + 1, items[k], 0.0) for k in range(5)]
+    excl = {}
+    for r in rec.recommend_excluding_rated(model, df.where("user_index = 0 and item_index < 3"), 5).collect():
+        excl.setdefault(r["user_index"], []).append((r["rank"], r["item_index"]))
+    assert sorted(excl[0]) == [(k + 1, items[k + 3]) for k in range(5)]
