@@ -191,11 +191,11 @@ def recommend_excluding_rated(model: ALSModel, rated: DataFrame, n: int = TOP_N)
 
     Each user asks for ``n`` plus at least its number of rated items, so that
     after removing rated items at least ``n`` remain when they exist. Users are
-    grouped by that count rounded up to a power of four, so one heavy rater only
+    grouped by that count rounded up to a power of two, so one heavy rater only
     enlarges the request of its own group and the number of groups grows with
-    the logarithm of the largest count. Users with a zero factor take the
-    smallest unrated item indices (all scores tie at 0), from a candidate list
-    of the group's bounded request size.
+    the logarithm of the largest count. Users with a zero factor score every
+    item 0, so they take the smallest unrated item indices (ties go to the
+    smaller index) without any scoring.
     """
     spark = model.userFactors.sparkSession
     pairs = rated.select(F.col("user_index").cast("int").alias("user_index"),
@@ -205,19 +205,27 @@ def recommend_excluding_rated(model: ALSModel, rated: DataFrame, n: int = TOP_N)
     per_user = pairs.groupBy("user_index").agg(F.count(F.lit(1)).alias("n_rated"))
     sized = (users.join(per_user, "user_index", "left")
                   .withColumn("n_rated", F.coalesce("n_rated", F.lit(0)))
-                  .withColumn("bucket", F.ceil(F.log(4.0, F.col("n_rated") + 1)).cast("int")))
-    buckets = sorted(r["bucket"] for r in sized.select("bucket").distinct().collect())
+                  .withColumn("bucket", F.ceil(F.log2(F.col("n_rated") + 1)).cast("int")))
+    # One row per user; every group's branch reads it, so it is computed once.
+    sized = sized.checkpoint(eager=True)
+    scored_users = sized.where(~F.col("zero"))
+    buckets = sorted(r["bucket"] for r in scored_users.select("bucket").distinct().collect())
     parts = []
     for b in buckets:
-        k = n + (4 ** b)
-        group = sized.where(F.col("bucket") == b)
-        scored = model.recommendForUserSubset(group.where(~F.col("zero")).select("user_index"), k)
-        parts.append(scored.select("user_index", F.explode("recommendations").alias("r")).select(
+        subset = scored_users.where(F.col("bucket") == b).select("user_index")
+        recs = model.recommendForUserSubset(subset, n + (1 << b))
+        parts.append(recs.select("user_index", F.explode("recommendations").alias("r")).select(
             "user_index", F.col("r.item_index").cast("int").alias("item_index"),
             F.col("r.rating").cast("float").alias("score")))
-        firsts = _smallest_ids(model.itemFactors, k).select(F.col("pos").alias("_pos"),
-                                                            F.col("id").alias("item_index"))
-        slots = group.where(F.col("zero")).select("user_index", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_pos"))
+    zero_users = sized.where(F.col("zero"))
+    most_rated = zero_users.agg(F.max("n_rated")).first()[0]
+    if most_rated is not None:
+        # Each zero user needs its n + n_rated smallest item ids; the candidate
+        # table holds the longest such prefix, at most the number of items.
+        firsts = _smallest_ids(model.itemFactors, n + most_rated).select(
+            F.col("pos").alias("_pos"), F.col("id").alias("item_index"))
+        slots = zero_users.select("user_index", F.explode(
+            F.sequence(F.lit(1), F.col("n_rated") + F.lit(n))).alias("_pos"))
         parts.append(slots.join(F.broadcast(firsts), "_pos").select(
             "user_index", "item_index", F.lit(0.0).cast("float").alias("score")))
     if not parts:
