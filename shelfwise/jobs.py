@@ -12,11 +12,11 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import cleaning, gold, reports
+from shelfwise.plans import bronze, cleaning, gold, refresh, reports
 from shelfwise.plans import features as feat
 from shelfwise.plans import insights as ins
 from shelfwise.plans import recommender as rec
-from shelfwise.plans.silver import silver
+from shelfwise.plans.silver import build_silver, silver
 from shelfwise.session import workspace
 from shelfwise.sources import csv_lines
 from shelfwise.sources.sinks import completed_table_exists, fingerprint, replace_table
@@ -82,7 +82,6 @@ def rating_parse_audit(spark: SparkSession, data: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data: str) -> DataFrame:
     """Write Silver into the workspace and return the written table."""
-    from shelfwise.plans.silver import build_silver
     return build_silver(*raw_tables(spark, data), f"{workspace(spark, data)}/silver")
 
 
@@ -331,6 +330,18 @@ def drop_manifest(spark: SparkSession, data: str) -> DataFrame:
     return ins.drop_manifest(read_dataset_table(spark, data, "ratings"))
 
 
+def country_rating_summary(spark: SparkSession, data: str) -> DataFrame:
+    return ins.country_rating_summary(_silver(spark, data))
+
+
+def publisher_rating_summary(spark: SparkSession, data: str) -> DataFrame:
+    return ins.publisher_rating_summary(_silver(spark, data))
+
+
+def landing_day_summary(spark: SparkSession, data: str) -> DataFrame:
+    return ins.landing_day_summary(read_dataset_table(spark, data, "ratings"))
+
+
 # ---- landed CSV files -----------------------------------------------------------------
 
 def csv_books_inferred(spark: SparkSession, data: str) -> DataFrame:
@@ -348,34 +359,31 @@ def _sources(spark: SparkSession, data: str) -> dict[str, DataFrame]:
 
 
 def bronze_ingest(spark: SparkSession, data: str) -> DataFrame:
-    from shelfwise.plans.bronze import bronze_ingest as land
-    return land(spark, _sources(spark, data), workspace(spark, data))
+    """Land the three tables as Bronze in the workspace; rows landed per table."""
+    return bronze.bronze_ingest(spark, _sources(spark, data), workspace(spark, data))
 
 
 def refresh_all(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:
-    from shelfwise.plans.refresh import refresh_all as refresh
-    return refresh(spark, _sources(spark, data), f"{workspace(spark, data)}/refresh",
+    """Rebuild every layer for one run id (default: a time stamp); rows per layer."""
+    return refresh.refresh_all(spark, _sources(spark, data), f"{workspace(spark, data)}/refresh",
                    run_id or rec.run_stamp())
 
 
 def orc_export(spark: SparkSession, data: str) -> DataFrame:
-    from shelfwise.plans.refresh import orc_export as export
+    """Publish Silver, the summary and the features as ORC and check the copies."""
     ws = workspace(spark, data)
-    silver_path = f"{ws}/silver"
-    from shelfwise.plans.silver import build_silver
-    silver_table = build_silver(*raw_tables(spark, data), silver_path)
+    silver_table = build_silver(*raw_tables(spark, data), f"{ws}/silver")
     gold.write_book_summary(silver_table, f"{ws}/gold/book_summary")
     feat.build_features(silver_table, f"{ws}/gold")
     tables = {"silver": silver_table,
               "book_summary": spark.read.parquet(f"{ws}/gold/book_summary"),
               "model_features": spark.read.parquet(f"{ws}/gold/features")}
-    return export(spark, tables, ws)
+    return refresh.orc_export(spark, tables, ws)
 
 
 def sql_over_layers(spark: SparkSession, data: str) -> DataFrame:
     """Refresh the layers (without training), register them as views and query them with SQL."""
-    from shelfwise.plans.refresh import LAYER_OVERVIEW_SQL, refresh_all as refresh, register_layers
     root = f"{workspace(spark, data)}/views"
-    refresh(spark, _sources(spark, data), root, "views", train=False).collect()
-    register_layers(spark, root)
-    return spark.sql(LAYER_OVERVIEW_SQL)
+    refresh.refresh_all(spark, _sources(spark, data), root, "views", train=False).collect()
+    refresh.register_layers(spark, root)
+    return spark.sql(refresh.LAYER_OVERVIEW_SQL)

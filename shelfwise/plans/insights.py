@@ -104,6 +104,52 @@ def drop_manifest(ratings: DataFrame) -> DataFrame:
         F.datediff(F.to_date("landed_at"), day).cast("int").alias("late_days"))
 
 
+def _missing_to_null(text):
+    return F.when((text == "") | (text == "n/a"), F.lit(None).cast("string")).otherwise(text)
+
+
+def reader_country(location):
+    """The country of a 'city, region, country' location: its last comma piece,
+    trimmed and lower-cased; empty or 'n/a' is null."""
+    loc = F.col(location) if isinstance(location, str) else location
+    return _missing_to_null(F.lower(F.trim(F.element_at(F.split(loc, ","), -1))))
+
+
+def country_rating_summary(silver: DataFrame) -> DataFrame:
+    """Per reader country: readers, Silver ratings, explicit scores and their mean.
+
+    Countries come from the free-text location, so case and surrounding spaces
+    are normalised; readers without a usable country form the null row.
+    """
+    rows = silver.select(reader_country("location").alias("country"), "user_id", "rating")
+    return rows.groupBy("country").agg(
+        F.count_distinct("user_id").alias("readers"), F.count(F.lit(1)).alias("ratings"),
+        F.count(F.when(F.col("rating") >= 1, 1)).alias("scored"),
+        F.avg(F.when(F.col("rating") >= 1, F.col("rating"))).alias("avg_score"))
+
+
+def publisher_rating_summary(silver: DataFrame) -> DataFrame:
+    """Per publisher (trimmed, lower-cased): books rated, Silver ratings, mean explicit score."""
+    name = F.lower(F.trim(F.col("publisher")))
+    rows = silver.select(_missing_to_null(name).alias("publisher"), "isbn", "rating")
+    return rows.groupBy("publisher").agg(
+        F.count_distinct("isbn").alias("books"), F.count(F.lit(1)).alias("ratings"),
+        F.avg(F.when(F.col("rating") >= 1, F.col("rating"))).alias("avg_score"))
+
+
+def landing_day_summary(ratings: DataFrame) -> DataFrame:
+    """Per landing date: rating files landed, their rows, and how many were late.
+
+    A file is late when it landed after the day written in its name; the
+    per-file rows are combined first, so each day aggregates one row per file.
+    """
+    files = drop_manifest(ratings)
+    return (files.groupBy(F.to_date("landed_at").alias("landing_day"))
+                 .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"),
+                      F.count(F.when(F.col("late_days") > 0, 1)).alias("late_files"),
+                      F.max("late_days").alias("max_late_days")))
+
+
 # Reference SQL (DuckDB, over views books, users, ratings) of the exact insights.
 
 USER_AGE_DISTRIBUTION_SQL = SILVER_CTES_SQL + "SELECT age, count(DISTINCT user_id) AS users FROM silver GROUP BY age"
@@ -132,3 +178,20 @@ SELECT src_file, CAST(regexp_extract(src_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1
        CAST(date_diff('day', CAST(regexp_extract(src_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE),
                       CAST(max(landed_at) AS DATE)) AS INTEGER) AS late_days
 FROM ratings GROUP BY src_file"""
+
+COUNTRY_RATING_SUMMARY_SQL = SILVER_CTES_SQL + """
+SELECT country, count(DISTINCT user_id) AS readers, count(*) AS ratings,
+       count(*) FILTER (WHERE rating >= 1) AS scored, avg(rating) FILTER (WHERE rating >= 1) AS avg_score
+FROM (SELECT CASE WHEN c IN ('', 'n/a') THEN NULL ELSE c END AS country, user_id, rating
+      FROM (SELECT lower(trim(string_split(location, ',')[-1])) AS c, user_id, rating FROM silver))
+GROUP BY country"""
+PUBLISHER_RATING_SUMMARY_SQL = SILVER_CTES_SQL + """
+SELECT publisher, count(DISTINCT isbn) AS books, count(*) AS ratings,
+       avg(rating) FILTER (WHERE rating >= 1) AS avg_score
+FROM (SELECT CASE WHEN p IN ('', 'n/a') THEN NULL ELSE p END AS publisher, isbn, rating
+      FROM (SELECT lower(trim(publisher)) AS p, isbn, rating FROM silver))
+GROUP BY publisher"""
+LANDING_DAY_SUMMARY_SQL = "WITH files AS (" + DROP_MANIFEST_SQL + """)
+SELECT CAST(landed_at AS DATE) AS landing_day, count(*) AS files, sum(rows) AS rows,
+       count(*) FILTER (WHERE late_days > 0) AS late_files, max(late_days) AS max_late_days
+FROM files GROUP BY CAST(landed_at AS DATE)"""

@@ -49,6 +49,9 @@ CASES = {
     "unmatched_isbns": insights.UNMATCHED_ISBNS_SQL,
     "publication_years": insights.PUBLICATION_YEARS_SQL,
     "drop_manifest": insights.DROP_MANIFEST_SQL,
+    "country_rating_summary": insights.COUNTRY_RATING_SUMMARY_SQL,
+    "publisher_rating_summary": insights.PUBLISHER_RATING_SUMMARY_SQL,
+    "landing_day_summary": insights.LANDING_DAY_SUMMARY_SQL,
 }
 
 
