@@ -8,6 +8,9 @@ session's shared workspace (see ``shelfwise.session.workspace``).
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +29,23 @@ from shelfwise.sources.tables import raw_tables, read_dataset_table, table_path
 _SILVER_LOCK = threading.Lock()
 
 
+@functools.lru_cache(maxsize=1)
+def _code_version() -> str:
+    """Digest of this library's source, so cached layers never outlive a code change."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8") + fh.read())
+    return digest.hexdigest()[:8]
+
+
 def _input_version(spark: SparkSession, data: str) -> str:
-    return fingerprint(spark, [table_path(data, n) for n in ("books", "users", "ratings")])
+    """Key of the derived layers: the input files' fingerprint and the code version."""
+    tables = [table_path(data, n) for n in ("books", "users", "ratings")]
+    return f"{fingerprint(spark, tables)}-{_code_version()}"
 
 
 def _silver(spark: SparkSession, data: str) -> DataFrame:
