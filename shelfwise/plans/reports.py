@@ -144,7 +144,7 @@ def age_year_matrix(cells: DataFrame) -> DataFrame:
     years = sorted(r["pub_year"] for r in cells.select("pub_year").distinct().collect())
     wide = cells.groupBy("age_group").pivot("pub_year", years).agg(F.first("avg_rating"))
     wide = wide.withColumn("band", band_ordinal("age_group"))
-    return wide.select("age_group", "band", *[F.col(str(y)) for y in years])
+    return wide.select("age_group", "band", *[F.col(str(y)) for y in years]).orderBy("band")
 
 
 # Reference SQL (DuckDB, over views books, users, ratings) of the reports.
