@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 # Integer text as a lenient (non-ANSI) cast reads it: optional spaces and sign,
 # digits, optionally a '.' with more digits that are cut off.
-_LENIENT_INT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+_LENIENT_INT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
 # A fraction with no integer part, such as '.5' or '-.5', reads as 0.
-_FRACTION_ONLY = r"^\s*[+-]?\.[0-9]*\s*$"
+_FRACTION_ONLY = r"^ *[+-]?\.[0-9]* *$"
 
 # Reader age: one number, or a range 'a-b' read as the floor of its midpoint.
 # Each number is an optional '+' and 1 to 9 ASCII digits, spaces allowed around.
 _AGE = r"^ *\+?([0-9]{1,9}) *(- *\+?([0-9]{1,9}) *)?$"
 
 # A plain decimal number with optional sign, fraction and exponent.
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def _as_col(c) -> Column:

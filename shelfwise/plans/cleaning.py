@@ -132,11 +132,11 @@ AGE_TEXT_TO_INT_SQL = (
     "THEN CAST(regexp_extract({c}, '" + _AGE_RE + "', 1) AS INTEGER) "
     "ELSE CAST((CAST(regexp_extract({c}, '" + _AGE_RE + "', 1) AS BIGINT) "
     "+ CAST(regexp_extract({c}, '" + _AGE_RE + "', 3) AS BIGINT)) // 2 AS INTEGER) END")
-_INT_RE = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+_INT_RE = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
 RATING_TEXT_TO_INT_SQL = (
     "CASE WHEN regexp_extract({c}, '" + _INT_RE + "', 1) <> '' "
     "THEN TRY_CAST(regexp_extract({c}, '" + _INT_RE + "', 1) AS INTEGER) "
-    r"WHEN regexp_matches({c}, '^\s*[+-]?\.[0-9]*\s*$') THEN 0 END")
+    r"WHEN regexp_matches({c}, '^ *[+-]?\.[0-9]* *$') THEN 0 END")
 
 CLEANED_TABLES_SQL = """
 books_clean AS (

@@ -148,7 +148,7 @@ def age_year_matrix(cells: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over views books, users, ratings) of the reports.
-_DECIMAL_RE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DECIMAL_RE = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 DECIMAL_TEXT_SQL = "CASE WHEN regexp_matches({c}, '" + _DECIMAL_RE + "') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 
 BANDED_CTES_SQL = """
