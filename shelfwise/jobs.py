@@ -179,6 +179,27 @@ def age_year_matrix(spark: SparkSession, data: str) -> DataFrame:
 _MODEL_LOCK = threading.Lock()
 
 
+_FEATURES_LOCK = threading.Lock()
+
+
+def _version_root(spark: SparkSession, data: str) -> str:
+    return f"{workspace(spark, data)}/versions/{_input_version(spark, data)}"
+
+
+def _features_root(spark: SparkSession, data: str) -> str:
+    """Dictionaries and features of the current input version, built once.
+
+    Both dictionaries are saved next to the features they encode.
+    """
+    root = f"{_version_root(spark, data)}/model"
+    with _FEATURES_LOCK:
+        if not completed_table_exists(spark, f"{root}/features"):
+            written = feat.build_features(_silver(spark, data), root)
+            if not written["written"]:
+                raise ValueError("no Silver rows: there are no model features")
+    return root
+
+
 class ModelContext:
     """Features, dictionaries, split and trained model derived from one dataset."""
 
@@ -196,49 +217,43 @@ class ModelContext:
 def model_context(spark: SparkSession, data: str) -> ModelContext:
     """Build (once per input version) the features and model that the model jobs share.
 
-    The layers are keyed by a fingerprint of the input files, so they are
-    rebuilt when the inputs change and reused otherwise.
+    The layers are keyed by a fingerprint of the input files and the code, so
+    they are rebuilt when either changes and reused otherwise. The saved model
+    sits beside its dictionaries.
     """
-    root = f"{workspace(spark, data)}/versions/{_input_version(spark, data)}/model"
+    root = _features_root(spark, data)
     with _MODEL_LOCK:
         if not completed_table_exists(spark, f"{root}/als/itemFactors"):
-            written = feat.build_features(_silver(spark, data), root)
-            if not written["written"]:
-                raise ValueError("no Silver rows: there is nothing to train on")
-            features = spark.read.parquet(written["features"])
-            model = rec.fit(rec.training_rows(feat.train_test_split(features)))
-            rec.save_model(model, root)
+            features = spark.read.parquet(f"{root}/features")
+            rec.save_model(rec.fit(rec.training_rows(feat.train_test_split(features))), root)
     return ModelContext(spark, root)
 
 
 def user_index_dictionary(spark: SparkSession, data: str) -> DataFrame:
-    """Build and save the user dictionary beside the features; return it."""
-    root = f"{workspace(spark, data)}/gold"
-    feat.build_features(_silver(spark, data), root)
-    return spark.read.parquet(f"{root}/user_dictionary")
+    """The saved user dictionary (written next to the features)."""
+    return spark.read.parquet(f"{_features_root(spark, data)}/user_dictionary")
 
 
 def item_index_dictionary(spark: SparkSession, data: str) -> DataFrame:
-    root = f"{workspace(spark, data)}/gold"
-    feat.build_features(_silver(spark, data), root)
-    return spark.read.parquet(f"{root}/item_dictionary")
+    """The saved item dictionary (written next to the features)."""
+    return spark.read.parquet(f"{_features_root(spark, data)}/item_dictionary")
 
 
 def model_features(spark: SparkSession, data: str) -> DataFrame:
-    """Write the Gold features with their dictionaries; return the features."""
-    root = f"{workspace(spark, data)}/gold"
-    feat.build_features(_silver(spark, data), root)
-    return spark.read.parquet(f"{root}/features")
+    """The Gold features, written with their dictionaries."""
+    return spark.read.parquet(f"{_features_root(spark, data)}/features")
 
 
 def decoded_features(spark: SparkSession, data: str) -> DataFrame:
-    ctx = model_context(spark, data)
+    root = _features_root(spark, data)
     books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
-    return feat.decoded_features(ctx.features, ctx.users, ctx.items, books)
+    return feat.decoded_features(spark.read.parquet(f"{root}/features"),
+                                 spark.read.parquet(f"{root}/user_dictionary"),
+                                 spark.read.parquet(f"{root}/item_dictionary"), books)
 
 
 def train_test_split(spark: SparkSession, data: str) -> DataFrame:
-    return model_context(spark, data).split
+    return feat.train_test_split(model_features(spark, data))
 
 
 def train_recommender(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:

@@ -68,3 +68,33 @@ def test_orc_round_trip(spark, scratch):
     books, users, ratings = fixtures.tables(spark)
     out = orc_export(spark, {"ratings": ratings, "books": books}, scratch)
     assert {(r["table"], r["rows"], r["same"]) for r in out.collect()} == {("ratings", 16, True), ("books", 10, True)}
+
+
+def test_refresh_resumes_after_a_stop(spark, scratch, monkeypatch):
+    import tempfile
+
+    from shelfwise.plans import gold
+
+    sources = _sources(spark)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the summary")
+
+    monkeypatch.setattr(gold, "write_book_summary", stop)
+    with pytest.raises(RuntimeError):
+        refresh_all(spark, sources, scratch, "r2", train=False)
+    monkeypatch.undo()
+    resumed = {r["layer"]: r["rows"] for r in refresh_all(spark, sources, scratch, "r2", train=False).collect()}
+    other = tempfile.mkdtemp(prefix="shelfwise-run-")
+    fresh = {r["layer"]: r["rows"] for r in refresh_all(spark, sources, other, "r2", train=False).collect()}
+    assert resumed == fresh
+    for layer in ("silver", "gold/book_summary", "gold/features"):
+        assert table_fingerprint(spark.read.parquet(f"{scratch}/{layer}")) == \
+            table_fingerprint(spark.read.parquet(f"{other}/{layer}"))
+
+
+def test_training_after_an_untrained_run(spark, scratch):
+    sources = _sources(spark)
+    refresh_all(spark, sources, scratch, "r4", train=False).collect()
+    trained = {r["layer"]: r["rows"] for r in refresh_all(spark, sources, scratch, "r4").collect()}
+    assert trained["model_users"] > 0 and trained["model_items"] > 0
