@@ -78,3 +78,25 @@ def test_live_silver_summary_and_histogram(spark, scratch):
     want_hist = {r["rating"]: r["n"] for r in rating_distribution(all_ratings).collect()}
     assert {r["rating"]: r["n"] for r in got_hist.collect()} == want_hist
     assert got_hist.where(F.col("n") <= 0).count() == 0
+
+
+def test_stop_mid_stream_then_restart(spark, scratch):
+    import time
+
+    from shelfwise.streaming.sources import ratings_stream
+
+    landing, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    rows = fixtures.RATING_ROWS
+    for k in range(4):
+        _land(spark, landing, rows[4 * k:4 * k + 4], f"d{k}")
+    query = (ratings_stream(spark, landing, files_per_trigger=1).writeStream.format("parquet")
+             .option("path", bronze).option("checkpointLocation", ckpt).trigger(processingTime="1 second").start())
+    deadline = time.time() + 120
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    partial = spark.read.parquet(bronze).count()
+    out = ingest.incremental_bronze_ingest(spark, landing, bronze, ckpt, files_per_trigger=1)
+    expected = spark.createDataFrame(rows, RATINGS)
+    assert 0 < partial <= len(rows)
+    assert table_fingerprint(out.select(*expected.columns)) == table_fingerprint(expected)
