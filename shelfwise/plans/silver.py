@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfwise.operators.joins import HOT_SHARE, join_splitting_hot_keys
 from shelfwise.plans.cleaning import books_clean, ratings_clean, users_clean
 from shelfwise.sources.schemas import BOOKS, RATINGS, SILVER_COLUMNS, USERS
 from shelfwise.sources.sinks import replace_table
 from shelfwise.sources.tables import require_columns
 
 
-def silver(books: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
+def silver(books: DataFrame, users: DataFrame, ratings: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
     """One denormalised row per cleaned rating whose reader and book are known.
 
     Both joins are inner equi-joins against tables with one row per key, so no
-    rating multiplies. The rating table is the large side; the planner picks
-    broadcast or sort-merge from measured sizes at run time, and adaptive skew
-    handling splits the partitions of very active readers or best-sellers.
+    rating multiplies. A reader holding at least ``hot_share`` of all ratings
+    is joined through a broadcast of just the hot readers' profiles, so that
+    reader's ratings are never shuffled into one task; the other joins are
+    planned from measured sizes (broadcast or sort-merge), with adaptive skew
+    handling for the rest.
     """
     for df, schema, name in ((books, BOOKS, "books"), (users, USERS, "users"), (ratings, RATINGS, "ratings")):
         require_columns(df, [f.name for f in schema.fields], name)
-    joined = (ratings_clean(ratings)
-              .join(users_clean(users), "user_id", "inner")
-              .join(books_clean(books), "isbn", "inner"))
+    with_user = join_splitting_hot_keys(ratings_clean(ratings), users_clean(users), "user_id", hot_share)
+    joined = with_user.join(books_clean(books), "isbn", "inner")
     return joined.select(*SILVER_COLUMNS)
 
 
