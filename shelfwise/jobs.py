@@ -186,20 +186,32 @@ def _version_root(spark: SparkSession, data: str) -> str:
     return f"{workspace(spark, data)}/versions/{_input_version(spark, data)}"
 
 
-def _features_root(spark: SparkSession, data: str) -> str:
+def _features_root(spark: SparkSession, data: str) -> str | None:
     """Dictionaries and features of the current input version, built once.
 
-    Both dictionaries are saved next to the features they encode.
+    Both dictionaries are saved next to the features they encode. Returns
+    None when Silver has no rows (there is nothing to encode or train on).
     """
     root = f"{_version_root(spark, data)}/model"
     with _FEATURES_LOCK:
         if not completed_table_exists(spark, f"{root}/features"):
             written = feat.build_features(_silver(spark, data), root)
             if not written["written"]:
-                raise ValueError("no Silver rows: there are no model features")
+                return None
     return root
 
 
+def _empty(spark: SparkSession, ddl: str) -> DataFrame:
+    return spark.createDataFrame([], ddl)
+
+
+USER_DICTIONARY_DDL = "user_id bigint, user_index int, n_ratings bigint"
+ITEM_DICTIONARY_DDL = "isbn string, item_index int, n_ratings bigint"
+FEATURES_DDL = "user_index double, item_index double, rating float"
+FACTORS_DDL = "side string, index int, features array<float>"
+USER_RECS_DDL = "user_id bigint, rank int, isbn string, title string, score float"
+
+
 class ModelContext:
     """Features, dictionaries, split and trained model derived from one dataset."""
 
@@ -214,7 +226,7 @@ class ModelContext:
         self.model = rec.load_model(root)
 
 
-def model_context(spark: SparkSession, data: str) -> ModelContext:
+def model_context(spark: SparkSession, data: str) -> ModelContext | None:
     """Build (once per input version) the features and model that the model jobs share.
 
     The layers are keyed by a fingerprint of the input files and the code, so
@@ -222,6 +234,8 @@ def model_context(spark: SparkSession, data: str) -> ModelContext:
     sits beside its dictionaries.
     """
     root = _features_root(spark, data)
+    if root is None:
+        return None
     with _MODEL_LOCK:
         if not completed_table_exists(spark, f"{root}/als/itemFactors"):
             features = spark.read.parquet(f"{root}/features")
@@ -229,23 +243,30 @@ def model_context(spark: SparkSession, data: str) -> ModelContext:
     return ModelContext(spark, root)
 
 
+def _feature_table(spark: SparkSession, data: str, name: str, ddl: str) -> DataFrame:
+    root = _features_root(spark, data)
+    return _empty(spark, ddl) if root is None else spark.read.parquet(f"{root}/{name}")
+
+
 def user_index_dictionary(spark: SparkSession, data: str) -> DataFrame:
     """The saved user dictionary (written next to the features)."""
-    return spark.read.parquet(f"{_features_root(spark, data)}/user_dictionary")
+    return _feature_table(spark, data, "user_dictionary", USER_DICTIONARY_DDL)
 
 
 def item_index_dictionary(spark: SparkSession, data: str) -> DataFrame:
     """The saved item dictionary (written next to the features)."""
-    return spark.read.parquet(f"{_features_root(spark, data)}/item_dictionary")
+    return _feature_table(spark, data, "item_dictionary", ITEM_DICTIONARY_DDL)
 
 
 def model_features(spark: SparkSession, data: str) -> DataFrame:
     """The Gold features, written with their dictionaries."""
-    return spark.read.parquet(f"{_features_root(spark, data)}/features")
+    return _feature_table(spark, data, "features", FEATURES_DDL)
 
 
 def decoded_features(spark: SparkSession, data: str) -> DataFrame:
     root = _features_root(spark, data)
+    if root is None:
+        return _empty(spark, "user_id bigint, isbn string, title string, rating float")
     books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
     return feat.decoded_features(spark.read.parquet(f"{root}/features"),
                                  spark.read.parquet(f"{root}/user_dictionary"),
@@ -263,6 +284,8 @@ def train_recommender(spark: SparkSession, data: str, run_id: str | None = None)
     """
     ws = workspace(spark, data)
     written = feat.build_features(_silver(spark, data), f"{ws}/gold")
+    if not written["written"]:
+        return _empty(spark, FACTORS_DDL)
     features = spark.read.parquet(written["features"])
     model = rec.fit(rec.training_rows(feat.train_test_split(features)))
     model_dir = f"{ws}/models/{run_id or rec.run_stamp()}"
@@ -272,27 +295,38 @@ def train_recommender(spark: SparkSession, data: str, run_id: str | None = None)
 
 def alternating_factor_fit(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, FACTORS_DDL + ", n_train bigint")
     return rec.factor_fit(ctx.model, ctx.train)
 
 
 def score_pairs(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, "user_index int, item_index int, rating float, prediction float")
     return rec.score_pairs(ctx.model, ctx.test)
 
 
 def evaluate_recommender(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return spark.createDataFrame([("rmse", None, 0, None)],
+                                     "metric string, value double, n_pairs bigint, baseline double")
     return rec.evaluate(rec.score_pairs(ctx.model, ctx.test), ctx.train)
 
 
 def recommend_top_n(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, USER_RECS_DDL)
     books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
     return rec.decode_user_recs(rec.recommend_top_n(ctx.model), ctx.users, ctx.items, books)
 
 
 def recommend_excluding_rated(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, USER_RECS_DDL)
     books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
     recs = rec.recommend_excluding_rated(ctx.model, ctx.features)
     return rec.decode_user_recs(recs, ctx.users, ctx.items, books)
@@ -300,17 +334,23 @@ def recommend_excluding_rated(spark: SparkSession, data: str) -> DataFrame:
 
 def recommend_readers_for_book(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, "isbn string, rank int, user_id bigint, score float")
     return rec.decode_item_recs(rec.recommend_readers(ctx.model), ctx.users, ctx.items)
 
 
 def rmse_by_age_group(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, "age_group string, n_pairs bigint, rmse double")
     profiles = cleaning.users_clean(read_dataset_table(spark, data, "users"))
     return rec.rmse_by_age_group(rec.score_pairs(ctx.model, ctx.test), ctx.users, profiles)
 
 
 def cold_start_recommendations(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
+    if ctx is None:
+        return _empty(spark, "user_id bigint, rank int, isbn string, title string")
     profiles = cleaning.users_clean(read_dataset_table(spark, data, "users"))
     trained = ctx.train.select("user_index").distinct().join(ctx.users, "user_index").select("user_id")
     fallback = gold.top_books_min_support(gold.book_summary(_silver(spark, data)))
@@ -407,10 +447,9 @@ def orc_export(spark: SparkSession, data: str) -> DataFrame:
     ws = workspace(spark, data)
     silver_table = build_silver(*raw_tables(spark, data), f"{ws}/silver")
     gold.write_book_summary(silver_table, f"{ws}/gold/book_summary")
-    feat.build_features(silver_table, f"{ws}/gold")
     tables = {"silver": silver_table,
               "book_summary": spark.read.parquet(f"{ws}/gold/book_summary"),
-              "model_features": spark.read.parquet(f"{ws}/gold/features")}
+              "model_features": model_features(spark, data)}
     return refresh.orc_export(spark, tables, ws)
 
 
@@ -418,5 +457,5 @@ def sql_over_layers(spark: SparkSession, data: str) -> DataFrame:
     """Refresh the layers (without training), register them as views and query them with SQL."""
     root = f"{workspace(spark, data)}/views"
     refresh.refresh_all(spark, _sources(spark, data), root, "views", train=False).collect()
-    refresh.register_layers(spark, root)
-    return spark.sql(refresh.LAYER_OVERVIEW_SQL)
+    views = refresh.register_layers(spark, root)
+    return spark.sql(refresh.layer_overview_sql(views))

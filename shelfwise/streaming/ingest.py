@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans.cleaning import CLEANED_TABLES_SQL, ratings_clean
 from shelfwise.sources.sinks import path_exists
+from shelfwise.sources.schemas import RATINGS
 from shelfwise.streaming.sources import FILES_PER_TRIGGER, ratings_stream, run_until_caught_up
 
 UPSERT_BUCKETS = 16
 KEY = ["user_id", "isbn"]
 LATEST_COLUMNS = ["user_id", "isbn", "rating", "landed_at", "src_file", "src_line"]
+LATEST_DDL = "user_id bigint, isbn string, rating int, landed_at timestamp_ntz, src_file string, src_line bigint"
 
 
 def incremental_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint: str,
@@ -25,7 +27,7 @@ def incremental_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir:
     """
     stream = ratings_stream(spark, landing_dir, files_per_trigger)
     run_until_caught_up(stream.writeStream.format("parquet").option("path", bronze_dir), checkpoint)
-    return spark.read.parquet(bronze_dir)
+    return spark.read.schema(RATINGS).parquet(bronze_dir)
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -74,6 +76,8 @@ def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     stream = ratings_stream(spark, landing_dir, files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, _: merge_into_latest(df, table_dir, buckets))
     run_until_caught_up(writer, checkpoint)
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], LATEST_DDL)
     return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
 
 

@@ -98,3 +98,17 @@ def test_training_after_an_untrained_run(spark, scratch):
     refresh_all(spark, sources, scratch, "r4", train=False).collect()
     trained = {r["layer"]: r["rows"] for r in refresh_all(spark, sources, scratch, "r4").collect()}
     assert trained["model_users"] > 0 and trained["model_items"] > 0
+
+
+def test_jobs_on_empty_tables(spark, scratch):
+    from shelfwise import jobs
+    from shelfwise.sources.schemas import RAW_SCHEMAS
+
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("silver_build", "book_summary", "model_features", "user_index_dictionary", "score_pairs",
+                 "recommend_top_n", "top_titles_by_age_group", "rejected_ratings", "csv_books_tolerant"):
+        assert getattr(jobs, name)(spark, scratch).count() == 0, name
+    row = jobs.evaluate_recommender(spark, scratch).first()
+    assert (row["n_pairs"], row["value"], row["baseline"]) == (0, None, None)
+    assert jobs.age_group_counts(spark, scratch).where("n > 0").count() == 0
