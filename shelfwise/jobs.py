@@ -63,7 +63,16 @@ def _silver(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _bands(spark: SparkSession, data: str) -> DataFrame:
-    return reports.banded(reports.raw_joined(*raw_tables(spark, data)))
+    """Raw joined ratings with reader age bands, written once per input version.
+
+    All age-band reports start from these rows, so the three-way raw join runs
+    once per input version rather than once per report.
+    """
+    path = f"{workspace(spark, data)}/versions/{_input_version(spark, data)}/banded"
+    with _SILVER_LOCK:
+        if not completed_table_exists(spark, path):
+            replace_table(reports.banded(reports.raw_joined(*raw_tables(spark, data))), path)
+    return spark.read.parquet(path)
 
 
 def books_clean(spark: SparkSession, data: str) -> DataFrame:
