@@ -123,7 +123,7 @@ def rating_parse_audit(ratings: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect, over views named books, users and ratings)
+# Expected results as SQL (DuckDB dialect, over views named books, users and ratings)
 # stating what the cleaning jobs return; tests compare the jobs with it.
 _AGE_RE = r"^ *\+?([0-9]{1,9}) *(- *\+?([0-9]{1,9}) *)?$"
 AGE_TEXT_TO_INT_SQL = (

@@ -99,7 +99,7 @@ def decoded_features(features: DataFrame, users: DataFrame, items: DataFrame, bo
     return decoded.select("user_id", "isbn", "title", F.col("rating").cast("float").alias("rating"))
 
 
-# Reference SQL (DuckDB) of the dictionaries, features and split.
+# Expected results as SQL (DuckDB) of the dictionaries, features and split.
 
 FEATURE_CTES_SQL = SILVER_CTES_SQL + """,
 user_dictionary AS (

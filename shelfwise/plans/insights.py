@@ -150,7 +150,7 @@ def landing_day_summary(ratings: DataFrame) -> DataFrame:
                       F.max("late_days").alias("max_late_days")))
 
 
-# Reference SQL (DuckDB, over views books, users, ratings) of the exact insights.
+# Expected results as SQL (DuckDB, over views books, users, ratings) of the exact insights.
 
 USER_AGE_DISTRIBUTION_SQL = SILVER_CTES_SQL + "SELECT age, count(DISTINCT user_id) AS users FROM silver GROUP BY age"
 BOOKS_RATED_BY_LOCATION_SQL = SILVER_CTES_SQL + (

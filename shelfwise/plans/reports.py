@@ -147,7 +147,7 @@ def age_year_matrix(cells: DataFrame) -> DataFrame:
     return wide.select("age_group", "band", *[F.col(str(y)) for y in years]).orderBy("band")
 
 
-# Reference SQL (DuckDB, over views books, users, ratings) of the reports.
+# Expected results as SQL (DuckDB, over views books, users, ratings) of the reports.
 _DECIMAL_RE = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 DECIMAL_TEXT_SQL = "CASE WHEN regexp_matches({c}, '" + _DECIMAL_RE + "') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 

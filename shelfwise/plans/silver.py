@@ -40,6 +40,6 @@ def _silver_sql():
             + "\n  FROM ratings_clean JOIN users_clean USING (user_id) JOIN books_clean USING (isbn))\n")
 
 
-# Reference SQL (DuckDB) of the Silver table, as CTEs ending in ``silver``.
+# Expected results as SQL (DuckDB) of the Silver table, as CTEs ending in ``silver``.
 SILVER_CTES_SQL = _silver_sql()
 SILVER_SQL = SILVER_CTES_SQL + "SELECT * FROM silver"

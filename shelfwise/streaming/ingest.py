@@ -81,7 +81,7 @@ def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
 
 
-# Reference SQL (DuckDB, over the view ratings) of the final upserted table.
+# Expected results as SQL (DuckDB, over the view ratings) of the final upserted table.
 
 LATEST_RATING_SQL = "WITH " + CLEANED_TABLES_SQL + """
 SELECT user_id, isbn, rating, landed_at, src_file, src_line FROM ratings_clean WHERE user_id IS NOT NULL

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes on the sample tables."""
+"""Each job with expected-result SQL returns exactly the rows DuckDB computes on the sample tables."""
 
 from __future__ import annotations
 
