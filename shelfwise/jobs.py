@@ -43,9 +43,14 @@ def _code_version() -> str:
 
 
 def _input_version(spark: SparkSession, data: str) -> str:
-    """Key of the derived layers: the input files' fingerprint and the code version."""
+    """Key of the derived layers: input files' fingerprint, code version and application.
+
+    Derived layers are shared by the jobs of one Spark application (one run),
+    never across applications, so concurrent runs never write the same folder.
+    """
     tables = [table_path(data, n) for n in ("books", "users", "ratings")]
-    return f"{fingerprint(spark, tables)}-{_code_version()}"
+    app = spark.sparkContext.applicationId
+    return f"{fingerprint(spark, tables)}-{_code_version()}-{app}"
 
 
 def _silver(spark: SparkSession, data: str) -> DataFrame:
