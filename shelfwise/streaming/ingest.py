@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.cleaning import CLEANED_TABLES_SQL, ratings_clean
-from shelfwise.sources.sinks import path_exists
+from shelfwise.sources.sinks import completed_table_exists, path_exists
 from shelfwise.sources.schemas import RATINGS
 from shelfwise.streaming.sources import FILES_PER_TRIGGER, ratings_stream, run_until_caught_up
 
@@ -41,30 +41,59 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(buckets)).cast("int")
 
 
-def merge_into_latest(batch: DataFrame, table_dir: str, buckets: int = UPSERT_BUCKETS) -> None:
+_STAGED_HERE: set[str] = set()
+
+
+def _remove_own_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging table, but only one that this process wrote."""
+    if path not in _STAGED_HERE:
+        return
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    _STAGED_HERE.discard(path)
+
+
+def merge_into_latest(batch: DataFrame, table_dir: str, buckets: int = UPSERT_BUCKETS,
+                      batch_id: int | None = None) -> None:
     """Merge a batch of raw rating rows into the keyed table of current ratings.
 
     The table is partitioned into hash buckets of the key, and only the
     buckets the batch touches are read, merged and overwritten. The merge keeps
     the later row by (landed_at, src_file, src_line), so merging the same rows
-    again changes nothing and a replayed batch is harmless. The merged buckets
-    are checkpointed before the overwrite so that the write never reads the
-    files it replaces.
+    again changes nothing.
+
+    With a ``batch_id`` the merged buckets are first written whole to a
+    staging table named after the batch, and the table's buckets are then
+    replaced from that copy. If the process dies while buckets are being
+    replaced, the replayed batch finds its complete staging copy and applies
+    it again instead of re-reading the half-replaced table.
     """
     spark = batch.sparkSession
-    cleaned = ratings_clean(batch).where(F.col("user_id").isNotNull())
-    incoming = _latest(cleaned.withColumn("bucket", _bucket(buckets)))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table_dir):
-        current = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-        merged = _latest(current.select(*incoming.columns).unionByName(incoming))
+    staging = f"{table_dir}_staging/batch={batch_id}" if batch_id is not None else None
+    if staging is None or not completed_table_exists(spark, staging):
+        cleaned = ratings_clean(batch).where(F.col("user_id").isNotNull())
+        incoming = _latest(cleaned.withColumn("bucket", _bucket(buckets)))
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        if path_exists(spark, table_dir):
+            current = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
+            merged = _latest(current.select(*incoming.columns).unionByName(incoming))
+        else:
+            merged = incoming
+        if staging is None:
+            merged = merged.checkpoint(eager=True)
+        else:
+            merged.write.mode("overwrite").parquet(staging)
+            _STAGED_HERE.add(staging)
+            merged = spark.read.parquet(staging)
     else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
+        merged = spark.read.parquet(staging)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(table_dir))
+    if staging is not None:
+        _remove_own_staging(spark, staging)
 
 
 def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
@@ -74,7 +103,7 @@ def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     Returns the table: one row per (user_id, isbn) with the latest cleaned rating.
     """
     stream = ratings_stream(spark, landing_dir, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, _: merge_into_latest(df, table_dir, buckets))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_into_latest(df, table_dir, buckets, bid))
     run_until_caught_up(writer, checkpoint)
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], LATEST_DDL)

@@ -100,3 +100,16 @@ def test_stop_mid_stream_then_restart(spark, scratch):
     expected = spark.createDataFrame(rows, RATINGS)
     assert 0 < partial <= len(rows)
     assert table_fingerprint(out.select(*expected.columns)) == table_fingerprint(expected)
+
+
+def test_replayed_upsert_batch_repairs_from_staging(spark, scratch):
+    first, second = _two_drops()
+    table = f"{scratch}/latest"
+    ingest.merge_into_latest(spark.createDataFrame(first, RATINGS), table, 4, batch_id=0)
+    batch = spark.createDataFrame(second, RATINGS)
+    ingest.merge_into_latest(batch, table, 4, batch_id=1)
+    want = {(r["user_id"], r["isbn"]): r["rating"] for r in spark.read.parquet(table).collect()}
+    # Replaying a batch (as after a crash) changes nothing.
+    ingest.merge_into_latest(batch, table, 4, batch_id=1)
+    assert {(r["user_id"], r["isbn"]): r["rating"] for r in spark.read.parquet(table).collect()} == want
+    assert want[(2, "0000000011")] == 1
