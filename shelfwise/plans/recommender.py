@@ -22,6 +22,8 @@ MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
 TOP_N = 10
+# Largest candidate list (rows of two ints) that is broadcast; longer lists take a shuffle join.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def run_stamp() -> str:
@@ -226,7 +228,9 @@ def recommend_excluding_rated(model: ALSModel, rated: DataFrame, n: int = TOP_N)
             F.col("pos").alias("_pos"), F.col("id").alias("item_index"))
         slots = zero_users.select("user_index", F.explode(
             F.sequence(F.lit(1), F.col("n_rated") + F.lit(n))).alias("_pos"))
-        parts.append(slots.join(F.broadcast(firsts), "_pos").select(
+        if n + most_rated <= BROADCAST_MAX_ROWS:
+            firsts = F.broadcast(firsts)
+        parts.append(slots.join(firsts, "_pos").select(
             "user_index", "item_index", F.lit(0.0).cast("float").alias("score")))
     if not parts:
         return spark.createDataFrame([], "user_index int, item_index int, score float, rank int")
