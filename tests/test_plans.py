@@ -42,4 +42,5 @@ def test_summary_scan_reads_only_needed_columns(spark, small, scratch):
     path = os.path.join(scratch, "silver")
     silver(*_tables(spark, small)).write.parquet(path)
     plan = _plan(gold.book_summary(spark.read.parquet(path)))
-    assert "ReadSchema: struct<isbn:string,title:string,rating:int>" in plan
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert sorted(read.split(",")) == ["isbn:string", "rating:int", "title:string"]
