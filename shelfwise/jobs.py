@@ -281,7 +281,7 @@ def decoded_features(spark: SparkSession, data: str) -> DataFrame:
     root = _features_root(spark, data)
     if root is None:
         return _empty(spark, "user_id bigint, isbn string, title string, rating float")
-    books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
+    books = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
     return feat.decoded_features(spark.read.parquet(f"{root}/features"),
                                  spark.read.parquet(f"{root}/user_dictionary"),
                                  spark.read.parquet(f"{root}/item_dictionary"), books)
@@ -333,7 +333,7 @@ def recommend_top_n(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
     if ctx is None:
         return _empty(spark, USER_RECS_DDL)
-    books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
+    books = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
     return rec.decode_user_recs(rec.recommend_top_n(ctx.model), ctx.users, ctx.items, books)
 
 
@@ -341,7 +341,7 @@ def recommend_excluding_rated(spark: SparkSession, data: str) -> DataFrame:
     ctx = model_context(spark, data)
     if ctx is None:
         return _empty(spark, USER_RECS_DDL)
-    books = cleaning.books_clean(read_dataset_table(spark, data, "books"))
+    books = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
     recs = rec.recommend_excluding_rated(ctx.model, ctx.features)
     return rec.decode_user_recs(recs, ctx.users, ctx.items, books)
 

@@ -14,21 +14,32 @@ from shelfwise.sources.tables import conform
 BOOK_COLUMNS = ["isbn", "title", "author", "pub_year", "publisher", "image_url"]
 
 
-def books_kept_lines(books: DataFrame) -> DataFrame:
+def books_kept_lines(books: DataFrame, columns=None) -> DataFrame:
     """The catalogue line kept for each ISBN, with its lineage columns.
 
     Lines without ISBN or title go first, so a titled later listing can win
     over an untitled first one; then the earliest (src_file, src_line) stays.
-    Values are kept exactly as written.
+    Values are kept exactly as written. ``columns`` limits the carried book
+    columns (the winner does not depend on them), so callers that need only a
+    title do not read or shuffle the rest.
     """
     books = conform(books, BOOKS, "books")
+    if columns is not None:
+        keep = ["isbn", "title", *[c for c in columns if c not in ("isbn", "title")], "src_file", "src_line"]
+        books = books.select(*keep)
     usable = books.where(F.col("isbn").isNotNull() & F.col("title").isNotNull())
     return first_by_lineage(usable, "isbn")
 
 
-def books_clean(books: DataFrame) -> DataFrame:
-    """One catalogue row per ISBN (isbn, title, author, pub_year, publisher, image_url)."""
-    return books_kept_lines(books).select(*BOOK_COLUMNS)
+def books_clean(books: DataFrame, columns=None) -> DataFrame:
+    """One catalogue row per ISBN (isbn, title, author, pub_year, publisher, image_url).
+
+    With ``columns``, only isbn, title and those columns are returned.
+    """
+    kept = books_kept_lines(books, columns)
+    if columns is None:
+        return kept.select(*BOOK_COLUMNS)
+    return kept.select("isbn", "title", *[c for c in columns if c not in ("isbn", "title")])
 
 
 def users_kept_lines(users: DataFrame) -> DataFrame:

@@ -75,3 +75,10 @@ def test_summary_can_fall_back_to_empty(spark, raw, scratch):
 
 def test_min_rating_keeps_explicit_scores(raw):
     assert all(r["rating"] >= 1 for r in cleaning.ratings_clean(raw[2], min_rating=1).collect())
+
+
+def test_books_clean_with_fewer_columns_keeps_the_same_winners(raw):
+    full = {r["isbn"]: r["title"] for r in cleaning.books_clean(raw[0]).collect()}
+    slim = cleaning.books_clean(raw[0], columns=["title"])
+    assert slim.columns == ["isbn", "title"]
+    assert {r["isbn"]: r["title"] for r in slim.collect()} == full
