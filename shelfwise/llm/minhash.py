@@ -9,8 +9,8 @@
    (the first member in each of several fixed orders), so candidate links form stars and grow with the
    bucket, not with its square.
 4. Candidates are confirmed on the full shingle sets, and confirmed links are joined into groups.
-5. Buckets whose members are still in different groups are searched again with new centres from other
-   groups, until a search confirms no new link.
+5. Buckets whose members are still in different groups are searched again: small ones pair by pair, large
+   ones with new centres until a search confirms no new link.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ from shelfwise.sources.tables import require_columns
 BINS = 256
 BAND_BINS = 7
 BANDS = BINS // BAND_BINS
-# Fixed member orders; each gives a bucket one centre.
-CENTRE_ORDERS = 2
+# Centres that a bucket gets when it is searched again.
+MORE_CENTRES = 4
+# Up to this many members a bucket is searched again pair by pair.
+SMALL_BUCKET = 128
 # Shingle sets sent back to Spark together, at most.
 SET_BYTES = 16 << 20
 
@@ -136,6 +138,13 @@ def _stars(buckets: DataFrame, orders: range) -> DataFrame:
                    .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
 
+def _across(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs of a small bucket's members that are not in one group yet."""
+    small = buckets.where(F.col("members") <= SMALL_BUCKET)
+    other = small.select("key", F.col("id").alias("b"), F.col("root").alias("other"))
+    return small.join(other, "key").where("id < b AND root != other").select(F.col("id").alias("a"), "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -151,29 +160,30 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, size: int = 5,
     sketches = texts.mapInArrow(_sketches(size), "id long, n long, digest binary, bands array<long>").checkpoint()
     distinct = (sketches.where("n > 0 AND id IS NOT NULL").groupBy("digest")
                         .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")))
-    keys = distinct.select(F.col("first_id").alias("id"), "digest", F.explode("bands").alias("key"))
+    keys = distinct.select(F.col("first_id").alias("id"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    buckets = keys.join(shared, "key").select("key", "id", "digest").checkpoint()
+    buckets = keys.join(shared, "key").select("key", "id", "members").checkpoint()
 
-    candidates = buckets.select("id", "digest").distinct()
-    sets = (texts.join(candidates.select("id").distinct(), "id", "left_semi")
+    candidates = (distinct.select(F.col("first_id").alias("id"), "digest")
+                          .join(buckets.select("id").distinct(), "id", "left_semi").checkpoint())
+    sets = (texts.join(candidates.select("id"), "id", "left_semi")
                  .mapInArrow(_full_sets(size), "id long, digest binary, shingles binary")
                  .join(candidates, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
                  .select("id", "shingles").checkpoint())
     copies = (sketches.join(distinct.where("copies > 1").select("digest", "first_id"), "digest")
                       .where(F.col("id") != F.col("first_id")).select(F.col("first_id").alias("a"), F.col("id").alias("b")))
 
-    links, orders = None, range(CENTRE_ORDERS)
-    grouped = buckets.select("key", "id", F.col("id").alias("root"))
-    while True:
-        found = _confirmed(_stars(grouped, orders), sets, percent).checkpoint()
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
+    grouped = buckets.withColumn("root", F.col("id"))
+    links = _confirmed(_stars(grouped, range(1)), sets, percent).checkpoint()
+    found, tried = links, 1
+    while not found.isEmpty() or tried == 1:
         roots = connected_components(links, "a", "b")
         grouped = (buckets.join(roots, buckets["id"] == roots["node"], "left")
-                          .select("key", "id", F.coalesce("root", "id").alias("root")))
-        orders = range(orders.stop, orders.stop + CENTRE_ORDERS)
+                          .select("key", "id", "members", F.coalesce("root", "id").alias("root")))
+        pairs = _stars(grouped.where(F.col("members") > SMALL_BUCKET), range(tried, tried + MORE_CENTRES))
+        pairs = pairs.unionByName(_across(grouped)).distinct() if tried == 1 else pairs
+        found, tried = _confirmed(pairs, sets, percent).checkpoint(), tried + MORE_CENTRES
+        links = links.unionByName(found)
     roots = connected_components(links.unionByName(copies), "a", "b")
     return (sketches.join(roots, sketches["id"] == roots["node"], "left")
                     .select("id", F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")))
