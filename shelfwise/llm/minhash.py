@@ -9,8 +9,11 @@
    (the first member in each of several fixed orders), so candidate links form stars and grow with the
    bucket, not with its square.
 4. Candidates are confirmed on the full shingle sets, and confirmed links are joined into groups.
-5. Buckets whose members are still in different groups are searched again: small ones pair by pair, large
-   ones with new centres until a search confirms no new link.
+5. Buckets whose members are still in different groups are searched once more: small ones pair by pair,
+   large ones with new centres.
+
+Texts that meet in a large bucket are compared with its centres, not with each other. They still meet in other
+buckets with other centres, so only a text with very few links inside a large group can be left out of it.
 """
 
 from __future__ import annotations
@@ -30,10 +33,10 @@ from shelfwise.sources.tables import require_columns
 BINS = 256
 BAND_BINS = 7
 BANDS = BINS // BAND_BINS
-# Centres that a bucket gets when it is searched again.
-MORE_CENTRES = 4
+# Centres that a large bucket gets when it is searched again.
+MORE_CENTRES = 3
 # Up to this many members a bucket is searched again pair by pair.
-SMALL_BUCKET = 128
+SMALL_BUCKET = 32
 # Shingle sets sent back to Spark together, at most.
 SET_BYTES = 16 << 20
 
@@ -175,15 +178,11 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, size: int = 5,
 
     grouped = buckets.withColumn("root", F.col("id"))
     links = _confirmed(_stars(grouped, range(1)), sets, percent).checkpoint()
-    found, tried = links, 1
-    while not found.isEmpty() or tried == 1:
-        roots = connected_components(links, "a", "b")
-        grouped = (buckets.join(roots, buckets["id"] == roots["node"], "left")
-                          .select("key", "id", "members", F.coalesce("root", "id").alias("root")))
-        pairs = _stars(grouped.where(F.col("members") > SMALL_BUCKET), range(tried, tried + MORE_CENTRES))
-        pairs = pairs.unionByName(_across(grouped)).distinct() if tried == 1 else pairs
-        found, tried = _confirmed(pairs, sets, percent).checkpoint(), tried + MORE_CENTRES
-        links = links.unionByName(found)
+    roots = connected_components(links, "a", "b")
+    grouped = (buckets.join(roots, buckets["id"] == roots["node"], "left")
+                      .select("key", "id", "members", F.coalesce("root", "id").alias("root")))
+    more = _stars(grouped.where(F.col("members") > SMALL_BUCKET), range(1, 1 + MORE_CENTRES)).unionByName(_across(grouped))
+    links = links.unionByName(_confirmed(more.distinct(), sets, percent))
     roots = connected_components(links.unionByName(copies), "a", "b")
     return (sketches.join(roots, sketches["id"] == roots["node"], "left")
                     .select("id", F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")))
