@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 # Integer text as a lenient (non-ANSI) cast reads it: optional spaces and sign,
 # digits, optionally a '.' with more digits that are cut off.
-_LENIENT_INT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+_LENIENT_INT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 # A fraction with no integer part, such as '.5' or '-.5', reads as 0.
-_FRACTION_ONLY = r"^ *[+-]?\.[0-9]* *$"
+_FRACTION_ONLY = r"^ *[+-]?\.[0-9]+ *\z"
 
 # Reader age: one number, or a range 'a-b' read as the floor of its midpoint.
 # Each number is an optional '+' and 1 to 9 ASCII digits, spaces allowed around.
-_AGE = r"^ *\+?([0-9]{1,9}) *(- *\+?([0-9]{1,9}) *)?$"
+_AGE = r"^ *\+?([0-9]{1,9}) *(- *\+?([0-9]{1,9}) *)?\z"
 
 # A plain decimal number with optional sign, fraction and exponent.
-_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _as_col(c) -> Column:
@@ -55,10 +55,12 @@ def decimal_number(text) -> Column:
     """Text read as a decimal number (double), null unless it is one.
 
     Surrounding spaces, a sign and an exponent are accepted ('07' gives 7.0,
-    '1e1' gives 10.0); special words such as 'NaN' or 'inf' are not numbers.
+    '1e1' gives 10.0); special words such as 'NaN' or 'inf' are not numbers,
+    nor are values too large for a double ('1e999').
     """
     t = _as_col(text)
-    return F.when(t.rlike(_DECIMAL), F.trim(t).try_cast("double"))
+    number = F.trim(t).try_cast("double")
+    return F.when(t.rlike(_DECIMAL) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def truncate_to_int(number) -> Column:

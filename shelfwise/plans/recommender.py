@@ -26,6 +26,10 @@ TOP_N = 10
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Blocks of factors per side.
+FACTOR_BLOCKS = 16
+
+
 def run_stamp() -> str:
     """A run id of the form yyyyMMdd_HHmmss."""
     return time.strftime("%Y%m%d_%H%M%S")
@@ -41,11 +45,6 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_P
     return als
 
 
-def default_blocks(spark) -> int:
-    """Factor blocks per side: at least MLlib's 10, and one per task slot on larger clusters."""
-    return max(10, spark.sparkContext.defaultParallelism)
-
-
 def training_rows(split: DataFrame) -> DataFrame:
     """The 'train' part of a split, with integer indices as ALS expects."""
     return (split.where(F.col("part") == "train")
@@ -64,10 +63,12 @@ def test_rows(split: DataFrame) -> DataFrame:
 def fit(train: DataFrame, **params) -> ALSModel:
     """Fit explicit-feedback ALS on training rows (zeros are scores).
 
-    Unless given, the block count follows the cluster's parallelism so that
-    each solve step uses every task slot.
+    The first factors are drawn block by block, so the block count is a fixed
+    parameter: the same rows give the same model on any cluster. A cluster with
+    many more task slots than ``FACTOR_BLOCKS`` trains faster with a larger
+    ``num_blocks``.
     """
-    params.setdefault("num_blocks", default_blocks(train.sparkSession))
+    params.setdefault("num_blocks", FACTOR_BLOCKS)
     return als_estimator(**params).fit(train)
 
 

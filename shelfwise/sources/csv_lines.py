@@ -21,7 +21,8 @@ CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # Tokens that the report reader takes as missing values, besides the empty field.
 MISSING_TOKENS = ["NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None", "#N/A", "<NA>"]
 
-_QUOTED = r'"([^"]|"")*"'
+# A doubled quote inside a field counts as the end of one piece and the start of the next.
+_QUOTED = r'"[^"]*"'
 
 
 def decode_line(line: Column, charset: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def _remove_own_staging(spark: SparkSession, path: str) -> None:
 
 
 def merge_into_latest(batch: DataFrame, table_dir: str, buckets: int = UPSERT_BUCKETS,
-                      batch_id: int | None = None) -> None:
+                      batch_id: int | str | None = None) -> None:
     """Merge a batch of raw rating rows into the keyed table of current ratings.
 
     The table is partitioned into hash buckets of the key, and only the
@@ -96,6 +98,11 @@ def merge_into_latest(batch: DataFrame, table_dir: str, buckets: int = UPSERT_BU
         _remove_own_staging(spark, staging)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The stream's own id, new for every new checkpoint, so that repeated batch numbers never meet old copies."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
                          files_per_trigger: int = FILES_PER_TRIGGER, buckets: int = UPSERT_BUCKETS) -> DataFrame:
     """Upsert arriving drop files into the table of every reader's current rating per book.
@@ -103,7 +110,11 @@ def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     Returns the table: one row per (user_id, isbn) with the latest cleaned rating.
     """
     stream = ratings_stream(spark, landing_dir, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_into_latest(df, table_dir, buckets, bid))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_into_latest(batch, table_dir, buckets, f"{_stream_id(spark, checkpoint)}-{number}")
+
+    writer = stream.writeStream.foreachBatch(merge)
     run_until_caught_up(writer, checkpoint)
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], LATEST_DDL)
