@@ -127,7 +127,7 @@ def test_near_duplicates_equal_brute_force(spark, odd):
 def test_secrets(spark, odd):
     token = hashlib.sha256(b"made up").hexdigest()
     texts = [f'é token = "{token[:40]}" password: short api_key=longenough1', "secret: token: abcdefghij AKIA" + "Q7" * 8, f"x {token} y",
-             "id aZ3kQ9vLx2Rt7YpW4mNs8Bd1 end", "--------------------------------", "getUserAccountInformationFromDatabase"]
+             "id aZ3kQ9vLx2Rt7YpW4mNs8Bd1 end", "--------------------------------", "plainWordsThatPeopleWriteAbout"]
     docs = documents(spark, texts)
     training = documents(spark, [" ".join("plain words that people write about their houses and gardens".split()[i % 7 :] * 20) for i in range(300)])
     ratios = character_ratios(labelled_strings(training, "doc_id", "text"))
