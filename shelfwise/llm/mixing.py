@@ -46,7 +46,8 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
             carried -= float(taken[i]) * float(lengths[i])
     left = budget - int(lengths @ taken)
     mask, reached, steps = (1 << (left + 1)) - 1, 1, []
-    for i in np.flatnonzero((lengths > 0) & (lengths <= left)):
+    # From short to long, so that the choice doesn't depend on the order in which the lengths came.
+    for i in sorted(np.flatnonzero((lengths > 0) & (lengths <= left)), key=lambda i: lengths[i]):
         free, some = int(counts[i] - taken[i]), 1
         while free > 0 and not reached >> left & 1:
             some = min(some, free)

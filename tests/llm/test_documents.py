@@ -82,6 +82,9 @@ def test_mixing_meets_targets(spark, odd):
     for source, size, target, taken, own in by_source:
         assert size == own and target == pytest.approx(want[source]) and abs(taken - target) <= 2
     assert mixed.where("taken > 3 * size").isEmpty()
+    docs = documents(spark, texts)
+    runs = [{(r[0], r[1]) for r in mix_sources(docs.repartition(n), "doc_id", "text", "source").select("doc.doc_id", "taken").collect()} for n in (2, 7)]
+    assert runs[0] == runs[1]
     assert mix_sources(odd, "doc_id", "text", "source").count() == odd.count()
     assert mix_sources(odd.limit(0), "doc_id", "text", "source").count() == 0
 
@@ -93,6 +96,8 @@ def test_fitted_lengths_never_exceed_the_budget():
         counts = draw.integers(1, 200, len(lengths))
         budget = int(draw.integers(0, lengths @ counts))
         taken = fit_lengths(lengths, counts, budget)
+        mixed = draw.permutation(len(lengths))
+        assert (fit_lengths(lengths[mixed], counts[mixed], budget) == taken[mixed]).all()
         assert (taken >= 0).all() and (taken <= counts).all() and budget - lengths.min() <= lengths @ taken <= budget
 
 
