@@ -2,17 +2,67 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables that this process wrote, with the version it left there.
+_OWN_VERSIONS: dict[str, int] = {}
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and the file system it lies on."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    jtarget, fs = _file_system(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(_file_system(spark, source)[0], jtarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jpath, fs = _file_system(spark, path)
+    fs.delete(jpath, True)
+
+
+def table_version(spark: SparkSession, path: str) -> int | None:
+    """When the table at ``path`` was committed, in milliseconds; null when no complete table is there."""
+    jpath, fs = _file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` as the new copy of the table at ``path``.
 
-    Spark's commit protocol publishes the files only when every task has
-    succeeded, so a failed run never leaves a partly written table visible;
-    tasks lost with their executor are simply re-run.
+    The new copy is written whole beside the table and moved into place afterwards, so a failed write leaves
+    the old copy readable. The old copy is deleted when this process wrote it; a copy that another run left
+    moves to the folder ``_replaced`` beside the table, where its owner can restore or remove it.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    folder, name = path.rsplit("/", 1)
+    fresh, old = (f"{folder}/{kind}/{name}-{uuid.uuid4().hex}" for kind in ("_new", "_replaced"))
+    try:
+        df.write.format(fmt).save(fresh)
+    except Exception:
+        _delete(spark, fresh)
+        raise
+    if path_exists(spark, path):
+        own = path in _OWN_VERSIONS and _OWN_VERSIONS[path] == table_version(spark, path)
+        _move(spark, path, old)
+        try:
+            _move(spark, fresh, path)
+        except Exception:
+            _move(spark, old, path)
+            raise
+        if own:
+            _delete(spark, old)
+    else:
+        _move(spark, fresh, path)
+    _OWN_VERSIONS[path] = table_version(spark, path)
 
 
 def write_if_nonempty(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
@@ -32,9 +82,7 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs = _file_system(spark, path)
     return bool(fs.exists(jpath))
 
 

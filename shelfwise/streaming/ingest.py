@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.cleaning import CLEANED_TABLES_SQL, ratings_clean
-from shelfwise.sources.sinks import completed_table_exists, path_exists
+from shelfwise.sources.sinks import path_exists
 from shelfwise.sources.schemas import RATINGS
 from shelfwise.streaming.sources import FILES_PER_TRIGGER, ratings_stream, run_until_caught_up
 
-UPSERT_BUCKETS = 16
 KEY = ["user_id", "isbn"]
 LATEST_COLUMNS = ["user_id", "isbn", "rating", "landed_at", "src_file", "src_line"]
 LATEST_DDL = "user_id bigint, isbn string, rating int, landed_at timestamp_ntz, src_file string, src_line bigint"
@@ -35,76 +34,41 @@ def incremental_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir:
 def _latest(df: DataFrame) -> DataFrame:
     """One row per (user, book): the one with the largest (landed_at, src_file, src_line)."""
     packed = F.struct("landed_at", "src_file", "src_line", "rating")
-    return (df.groupBy(*KEY, "bucket").agg(F.max(packed).alias("_m"))
-              .select(*KEY, "bucket", "_m.rating", "_m.landed_at", "_m.src_file", "_m.src_line"))
+    return (df.groupBy(*KEY).agg(F.max(packed).alias("_m"))
+              .select(*KEY, "_m.rating", "_m.landed_at", "_m.src_file", "_m.src_line"))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in KEY]), F.lit(buckets)).cast("int")
-
-
-_STAGED_HERE: set[str] = set()
+def append_latest(batch: DataFrame, table_dir: str, batch_id: str) -> None:
+    """Add the latest rating per reader and book of a batch of raw rating rows to the table.
 
+    Every batch has a folder of its own, so a batch costs as much as its own rows, however large the table
+    is, and a batch that runs again after a stop replaces just what it had written before.
+    """
+    cleaned = ratings_clean(batch).where(F.col("user_id").isNotNull())
+    _latest(cleaned).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
-def _remove_own_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging table, but only one that this process wrote."""
-    if path not in _STAGED_HERE:
-        return
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-    _STAGED_HERE.discard(path)
 
+def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table's rows: one per (user_id, isbn), the latest over all batches."""
+    return _latest(spark.read.schema(LATEST_DDL).parquet(table_dir)).select(*LATEST_COLUMNS)
 
-def merge_into_latest(batch: DataFrame, table_dir: str, buckets: int = UPSERT_BUCKETS,
-                      batch_id: int | str | None = None) -> None:
-    """Merge a batch of raw rating rows into the keyed table of current ratings.
 
-    The table is partitioned into hash buckets of the key, and only the
-    buckets the batch touches are read, merged and overwritten. The merge keeps
-    the later row by (landed_at, src_file, src_line), so merging the same rows
-    again changes nothing.
+def compact_latest(spark: SparkSession, table_dir: str, target_dir: str) -> None:
+    """Write the current ratings as the first batch of a new table at ``target_dir``.
 
-    With a ``batch_id`` the merged buckets are first written whole to a
-    staging table named after the batch, and the table's buckets are then
-    replaced from that copy. If the process dies while buckets are being
-    replaced, the replayed batch finds its complete staging copy and applies
-    it again instead of re-reading the half-replaced table.
+    Run it between two runs of the stream when many batches have gathered, and let the stream go on with the
+    same checkpoint and the new folder. The old table stays as it is.
     """
-    spark = batch.sparkSession
-    staging = f"{table_dir}_staging/batch={batch_id}" if batch_id is not None else None
-    if staging is None or not completed_table_exists(spark, staging):
-        cleaned = ratings_clean(batch).where(F.col("user_id").isNotNull())
-        incoming = _latest(cleaned.withColumn("bucket", _bucket(buckets)))
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, table_dir):
-            current = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-            merged = _latest(current.select(*incoming.columns).unionByName(incoming))
-        else:
-            merged = incoming
-        if staging is None:
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged.write.mode("overwrite").parquet(staging)
-            _STAGED_HERE.add(staging)
-            merged = spark.read.parquet(staging)
-    else:
-        merged = spark.read.parquet(staging)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(table_dir))
-    if staging is not None:
-        _remove_own_staging(spark, staging)
+    current_ratings(spark, table_dir).write.parquet(f"{target_dir}/batch=compacted")
 
 
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The stream's own id, new for every new checkpoint, so that repeated batch numbers never meet old copies."""
+    """The stream's own id, new for every new checkpoint, so that repeated batch numbers never replace older batches."""
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
 def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                         files_per_trigger: int = FILES_PER_TRIGGER, buckets: int = UPSERT_BUCKETS) -> DataFrame:
+                         files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Upsert arriving drop files into the table of every reader's current rating per book.
 
     Returns the table: one row per (user_id, isbn) with the latest cleaned rating.
@@ -112,13 +76,13 @@ def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     stream = ratings_stream(spark, landing_dir, files_per_trigger)
 
     def merge(batch: DataFrame, number: int) -> None:
-        merge_into_latest(batch, table_dir, buckets, f"{_stream_id(spark, checkpoint)}-{number}")
+        append_latest(batch, table_dir, f"{_stream_id(spark, checkpoint)}-{number}")
 
     writer = stream.writeStream.foreachBatch(merge)
     run_until_caught_up(writer, checkpoint)
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], LATEST_DDL)
-    return spark.read.parquet(table_dir).select(*LATEST_COLUMNS)
+    return current_ratings(spark, table_dir)
 
 
 # Expected results as SQL (DuckDB, over the view ratings) of the final upserted table.

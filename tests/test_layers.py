@@ -8,7 +8,7 @@ from shelfwise.plans import refresh
 from shelfwise.plans.bronze import bronze_ingest
 from shelfwise.plans.features import build_features
 from shelfwise.plans.refresh import orc_export, refresh_all, register_layers, table_fingerprint
-from shelfwise.sources.sinks import write_if_nonempty
+from shelfwise.sources.sinks import replace_table, write_if_nonempty
 from tests import fixtures
 
 
@@ -112,3 +112,24 @@ def test_jobs_on_empty_tables(spark, scratch):
     row = jobs.evaluate_recommender(spark, scratch).first()
     assert (row["n_pairs"], row["value"], row["baseline"]) == (0, None, None)
     assert jobs.age_group_counts(spark, scratch).where("n > 0").count() == 0
+
+
+def test_failed_write_leaves_the_old_copy(spark, scratch):
+    path = f"{scratch}/t"
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="broken row"):
+        replace_table(spark.range(5).selectExpr("IF(id = 4, raise_error('broken row'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_refresh_notices_other_rows_and_other_layers(spark, scratch):
+    whole, fewer = _sources(spark), _sources(spark)
+    fewer["ratings"] = fewer["ratings"].where("src_line <= 5")
+    run = lambda sources: {r["layer"]: r["rows"] for r in refresh_all(spark, sources, scratch, "r5", train=False).collect()}
+    first = run(whole)
+    digest = table_fingerprint(spark.read.parquet(f"{scratch}/silver"))
+    assert run(fewer)["bronze_ratings"] == 4
+    assert run(whole) == first
+    assert table_fingerprint(spark.read.parquet(f"{scratch}/silver")) == digest

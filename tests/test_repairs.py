@@ -47,11 +47,10 @@ def test_file_dated_long_before_the_newest_still_lands(spark, scratch):
     assert landed == 9
 
 
-def test_new_checkpoint_ignores_copies_of_an_older_stream(spark, scratch):
+def test_upsert_with_a_rebuilt_checkpoint_loses_no_row(spark, scratch):
     landing, table = f"{scratch}/landing", f"{scratch}/latest"
     spark.createDataFrame(RATING_ROWS[:2], RATINGS).write.parquet(f"{landing}/a")
     ingest.latest_rating_upsert(spark, landing, table, f"{scratch}/first")
-    spark.createDataFrame(RATING_ROWS[:2], RATINGS).limit(0).write.parquet(f"{table}_staging/batch=0")  # left by a dead run
     spark.createDataFrame(RATING_ROWS[5:6], RATINGS).write.parquet(f"{landing}/b")
     latest = ingest.latest_rating_upsert(spark, landing, table, f"{scratch}/second")
-    assert (10, "0000000033") in {(r["user_id"], r["isbn"]) for r in latest.collect()}
+    assert {(r["user_id"], r["isbn"]) for r in latest.collect()} == {(2, "0000000011"), (10, "0000000033")}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans.cleaning import books_clean, users_clean
@@ -45,10 +46,10 @@ def test_upsert_keeps_latest_per_pair(spark, scratch):
     first, second = _two_drops()
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/latest", f"{scratch}/ckpt"
     _land(spark, landing, first, "d1")
-    ingest.latest_rating_upsert(spark, landing, table, ckpt, buckets=4)
+    ingest.latest_rating_upsert(spark, landing, table, ckpt)
     _land(spark, landing, second, "d2")
-    out = ingest.latest_rating_upsert(spark, landing, table, ckpt, buckets=4)
-    again = ingest.latest_rating_upsert(spark, landing, table, ckpt, buckets=4)
+    out = ingest.latest_rating_upsert(spark, landing, table, ckpt)
+    again = ingest.latest_rating_upsert(spark, landing, table, ckpt)
     got = {(r["user_id"], r["isbn"]): r["rating"] for r in out.collect()}
     assert got == {(r["user_id"], r["isbn"]): r["rating"] for r in again.collect()}
     assert got[(2, "0000000011")] == 1
@@ -102,14 +103,41 @@ def test_stop_mid_stream_then_restart(spark, scratch):
     assert table_fingerprint(out.select(*expected.columns)) == table_fingerprint(expected)
 
 
-def test_replayed_upsert_batch_repairs_from_staging(spark, scratch):
+def _by_pair(table):
+    return {(r["user_id"], r["isbn"]): r["rating"] for r in table.collect()}
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_upsert_killed_around_its_write_loses_no_row(spark, scratch, monkeypatch, written):
     first, second = _two_drops()
-    table = f"{scratch}/latest"
-    ingest.merge_into_latest(spark.createDataFrame(first, RATINGS), table, 4, batch_id=0)
-    batch = spark.createDataFrame(second, RATINGS)
-    ingest.merge_into_latest(batch, table, 4, batch_id=1)
-    want = {(r["user_id"], r["isbn"]): r["rating"] for r in spark.read.parquet(table).collect()}
-    # Replaying a batch (as after a crash) changes nothing.
-    ingest.merge_into_latest(batch, table, 4, batch_id=1)
-    assert {(r["user_id"], r["isbn"]): r["rating"] for r in spark.read.parquet(table).collect()} == want
-    assert want[(2, "0000000011")] == 1
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/latest", f"{scratch}/ckpt"
+    _land(spark, landing, first, "d1")
+    ingest.latest_rating_upsert(spark, landing, table, ckpt)
+    _land(spark, landing, second, "d2")
+    append = ingest.append_latest
+
+    def die(*args):
+        if written:
+            append(*args)
+        raise RuntimeError("killed")
+
+    monkeypatch.setattr(ingest, "append_latest", die)
+    with pytest.raises(Exception, match="killed"):
+        ingest.latest_rating_upsert(spark, landing, table, ckpt)
+    monkeypatch.undo()
+    got = _by_pair(ingest.latest_rating_upsert(spark, landing, table, ckpt))
+    _land(spark, f"{scratch}/all", first + second, "d")
+    assert got == _by_pair(ingest.latest_rating_upsert(spark, f"{scratch}/all", f"{scratch}/once", f"{scratch}/c2"))
+    assert got[(2, "0000000011")] == 1
+
+
+def test_upsert_goes_on_after_compaction(spark, scratch):
+    first, second = _two_drops()
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    _land(spark, landing, first, "d1")
+    before = _by_pair(ingest.latest_rating_upsert(spark, landing, f"{scratch}/old", ckpt))
+    ingest.compact_latest(spark, f"{scratch}/old", f"{scratch}/new")
+    assert _by_pair(ingest.current_ratings(spark, f"{scratch}/new")) == before
+    _land(spark, landing, second, "d2")
+    after = _by_pair(ingest.latest_rating_upsert(spark, landing, f"{scratch}/new", ckpt))
+    assert set(before) <= set(after) and after[(2, "0000000011")] == 1
