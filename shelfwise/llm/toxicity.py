@@ -46,6 +46,8 @@ TRAINING_ROWS = 20_000
 LEAST_EVIDENCE = 3.5
 REMEMBERED = 300_000
 TREES, DEPTH = 20, 3
+# Partitions of the examples that the trees learn from; each of their many passes runs a task for every one.
+EXAMPLE_PARTS = 6
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,8 @@ def train_toxicity(labelled: DataFrame, id_col: str, text_col: str, label_col: s
     part = F.pmod("place", F.lit(10))
     lexicon = spark.sparkContext.broadcast(learn_lexicon(rows.where(part < 5)))
     examples = (_with_features(rows.where(part >= 5), "text", lexicon)
-                .select(array_to_vector("features").alias("features"), "doc.label", F.pmod("doc.place", F.lit(10)).alias("part")).checkpoint())
+                .select(array_to_vector("features").alias("features"), "doc.label", F.pmod("doc.place", F.lit(10)).alias("part"))
+                .checkpoint().coalesce(EXAMPLE_PARTS))
     fitting, held = examples.where("part < 8"), examples.where("part >= 8")
     if any(x.select("label").distinct().count() < 2 for x in (fitting, held)):
         return ToxicityModel(lexicon, None, None)
