@@ -15,7 +15,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import bronze, cleaning, gold, refresh, reports
+from shelfwise.plans import bronze, cleaning, discovery, gold, refresh, reports, saved_models
 from shelfwise.plans import features as feat
 from shelfwise.plans import insights as ins
 from shelfwise.plans import recommender as rec
@@ -188,6 +188,10 @@ def age_year_matrix(spark: SparkSession, data: str) -> DataFrame:
     return reports.age_year_matrix(reports.age_year_cells(_bands(spark, data)))
 
 
+def age_year_heatmap(spark: SparkSession, data: str) -> DataFrame:
+    return reports.age_year_heatmap(reports.age_year_cells(_bands(spark, data)))
+
+
 # ---- model features and recommender -------------------------------------------------
 
 _MODEL_LOCK = threading.Lock()
@@ -371,6 +375,59 @@ def cold_start_recommendations(spark: SparkSession, data: str) -> DataFrame:
     return rec.cold_start(profiles, trained, fallback)
 
 
+def tune_recommender(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:
+    """Try several ranks and regularisations, save a model trained with the best, and return every setting's error."""
+    ddl = "rank int, reg double, n_pairs bigint, rmse double, baseline double, chosen boolean"
+    root = _features_root(spark, data)
+    if root is None:
+        return _empty(spark, ddl)
+    split = feat.train_test_split(spark.read.parquet(f"{root}/features"))
+    results = saved_models.tune(split)
+    rank, reg = next((r[0], r[1]) for r in results if r[-1])
+    rec.save_model(rec.fit(rec.training_rows(split), rank=rank, reg=reg), f"{workspace(spark, data)}/models/{run_id or rec.run_stamp()}-tuned",
+                   spark.read.parquet(f"{root}/user_dictionary"), spark.read.parquet(f"{root}/item_dictionary"))
+    return spark.createDataFrame(results, ddl)
+
+
+# ---- saved models -------------------------------------------------------------------
+
+def _saved_vectors(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(spark.read.parquet(table_path(data, name)) for name in ("model_readers", "model_books"))
+
+
+def model_run_history(spark: SparkSession, data: str) -> DataFrame:
+    return saved_models.model_run_history(read_dataset_table(spark, data, "ratings"), *_saved_vectors(spark, data))
+
+
+def publish_saved_run(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:
+    """Write the top-10 lists of a saved run as a Gold table; by default the run with the smallest hold-out error."""
+    run_id = run_id or saved_models.best_run(model_run_history(spark, data))
+    if run_id is None:
+        raise ValueError("no saved run has a hold-out error; name a run id")
+    titles = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
+    path = f"{workspace(spark, data)}/gold/saved_run_lists"
+    replace_table(saved_models.top_books_of_run(run_id, *_saved_vectors(spark, data), titles), path)
+    return spark.read.parquet(path)
+
+
+def reader_taste_neighbours(spark: SparkSession, data: str) -> DataFrame:
+    return saved_models.reader_taste_neighbours(_saved_vectors(spark, data)[0])
+
+
+# ---- discovery ----------------------------------------------------------------------
+
+def similar_books(spark: SparkSession, data: str) -> DataFrame:
+    return discovery.similar_books(_silver(spark, data))
+
+
+def weekly_trending_books(spark: SparkSession, data: str) -> DataFrame:
+    return discovery.weekly_trending_books(_silver(spark, data))
+
+
+def isbn_repairs(spark: SparkSession, data: str) -> DataFrame:
+    return discovery.isbn_repairs(read_dataset_table(spark, data, "books"), read_dataset_table(spark, data, "ratings"))
+
+
 # ---- insights -----------------------------------------------------------------------
 
 def user_age_distribution(spark: SparkSession, data: str) -> DataFrame:

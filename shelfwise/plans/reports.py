@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.bands import age_group, band_ordinal, band_table
-from shelfwise.functions.formatting import two_decimal_label
+from shelfwise.functions.bands import AGE_LABELS, age_group, band_ordinal, band_table
+from shelfwise.functions.formatting import decimal_label
 from shelfwise.functions.parsing import decimal_number, year_number
 from shelfwise.operators.ranking import top_n_per_group
 from shelfwise.sources.schemas import BOOKS, RATINGS, USERS
@@ -81,7 +81,7 @@ def top_titles_display(top_titles: DataFrame) -> DataFrame:
     return top_titles.select(
         "age_group", band_ordinal("age_group").alias("band"),
         F.row_number().over(w).cast("int").alias("display_order"),
-        "title", "avg_rating", two_decimal_label("avg_rating").alias("label"))
+        "title", "avg_rating", decimal_label("avg_rating").alias("label"))
 
 
 def slice_group(top_titles: DataFrame, group: str) -> DataFrame:
@@ -147,6 +147,17 @@ def age_year_matrix(cells: DataFrame) -> DataFrame:
     return wide.select("age_group", "band", *[F.col(str(y)) for y in years]).orderBy("band")
 
 
+def age_year_heatmap(cells: DataFrame) -> DataFrame:
+    """Every age band with every publication year of the cells, with the mean and its one-decimal label.
+
+    A cell without ratings has a null mean and an empty label.
+    """
+    bands = F.array(*[F.struct(F.lit(label).alias("age_group"), F.lit(i).alias("band")) for i, label in enumerate(AGE_LABELS, start=1)])
+    grid = cells.select("pub_year").distinct().select("pub_year", F.explode(bands).alias("b")).select("b.*", "pub_year")
+    label = F.coalesce(decimal_label("avg_rating", 1), F.lit(""))
+    return grid.join(cells, ["age_group", "pub_year"], "left").select("age_group", "band", "pub_year", "avg_rating", label.alias("label"))
+
+
 # Expected results as SQL (DuckDB, over views books, users, ratings) of the reports.
 _DECIMAL_RE = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 DECIMAL_TEXT_SQL = "CASE WHEN regexp_matches({c}, '" + _DECIMAL_RE + "') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
@@ -212,3 +223,9 @@ AGE_YEAR_CELLS_SQL = _W + """
 SELECT age_group, year AS pub_year, avg(rating) AS avg_rating
 FROM plausible WHERE year IN (SELECT pub_year FROM top_years)
 GROUP BY age_group, year HAVING count(rating) > 0"""
+AGE_YEAR_HEATMAP_SQL = "WITH cells AS (" + AGE_YEAR_CELLS_SQL + """)
+SELECT g.age_group, g.band, y.pub_year, avg_rating, coalesce(format('{:.1f}', avg_rating), '') AS label
+FROM (SELECT DISTINCT pub_year FROM cells) y
+CROSS JOIN (VALUES ('5-9', 1), ('10-17', 2), ('18-24', 3), ('25-34', 4), ('35-49', 5), ('50-64', 6), ('65-100', 7))
+     g(age_group, band)
+LEFT JOIN cells c ON c.age_group = g.age_group AND c.pub_year = y.pub_year"""

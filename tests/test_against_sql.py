@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shelfwise import jobs
-from shelfwise.plans import cleaning, features, gold, insights, reports, silver
+from shelfwise.plans import cleaning, discovery, features, gold, insights, reports, saved_models, silver
 from shelfwise.streaming.ingest import LATEST_RATING_SQL
 from tests.oracle import assert_matches_sql
 
@@ -52,6 +52,12 @@ CASES = {
     "country_rating_summary": insights.COUNTRY_RATING_SUMMARY_SQL,
     "publisher_rating_summary": insights.PUBLISHER_RATING_SUMMARY_SQL,
     "landing_day_summary": insights.LANDING_DAY_SUMMARY_SQL,
+    "age_year_heatmap": reports.AGE_YEAR_HEATMAP_SQL,
+    "similar_books": discovery.SIMILAR_BOOKS_SQL,
+    "weekly_trending_books": discovery.WEEKLY_TRENDING_BOOKS_SQL,
+    "isbn_repairs": discovery.ISBN_REPAIRS_SQL,
+    "model_run_history": saved_models.MODEL_RUN_HISTORY_SQL,
+    "publish_saved_run": saved_models.PUBLISH_SAVED_RUN_SQL,
 }
 
 

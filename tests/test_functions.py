@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import age_group, band_ordinal
-from shelfwise.functions.formatting import two_decimal_label
+from shelfwise.functions.formatting import decimal_label
 from shelfwise.functions.hashing import split_bucket
 from shelfwise.functions.parsing import decimal_number, lenient_int, parse_age, year_number
 
@@ -72,8 +72,8 @@ def test_split_bucket_matches_md5(spark):
     assert got == want
 
 
-def test_two_decimal_label_rounds_binary_value(spark):
+def test_decimal_label_rounds_binary_value(spark):
     values = [7.125, 10.0, 2.675, 7.135, 0.005, 9.999]
-    got = _one_column(spark, values, two_decimal_label, "double")
+    got = _one_column(spark, values, decimal_label, "double")
     assert got == [format(v, ".2f") for v in values]
     assert got[0] == "7.12" and got[1] == "10.00"
