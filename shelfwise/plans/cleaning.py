@@ -14,16 +14,16 @@ from shelfwise.sources.tables import conform
 BOOK_COLUMNS = ["isbn", "title", "author", "pub_year", "publisher", "image_url"]
 
 
-def books_kept_lines(books: DataFrame, columns=None) -> DataFrame:
+def books_kept_lines(books: DataFrame, columns=None, extra=()) -> DataFrame:
     """The catalogue line kept for each ISBN, with its lineage columns.
 
     Lines without ISBN or title go first, so a titled later listing can win
     over an untitled first one; then the earliest (src_file, src_line) stays.
     Values are kept exactly as written. ``columns`` limits the carried book
     columns (the winner does not depend on them), so callers that need only a
-    title do not read or shuffle the rest.
+    title do not read or shuffle the rest; ``extra`` names undeclared columns to carry.
     """
-    books = conform(books, BOOKS, "books")
+    books = conform(books, BOOKS, "books", extra)
     if columns is not None:
         keep = ["isbn", "title", *[c for c in columns if c not in ("isbn", "title")], "src_file", "src_line"]
         books = books.select(*keep)
@@ -31,42 +31,42 @@ def books_kept_lines(books: DataFrame, columns=None) -> DataFrame:
     return first_by_lineage(usable, "isbn")
 
 
-def books_clean(books: DataFrame, columns=None) -> DataFrame:
+def books_clean(books: DataFrame, columns=None, extra=()) -> DataFrame:
     """One catalogue row per ISBN (isbn, title, author, pub_year, publisher, image_url).
 
-    With ``columns``, only isbn, title and those columns are returned.
+    With ``columns``, only isbn, title and those columns are returned; without, ``extra`` columns follow.
     """
-    kept = books_kept_lines(books, columns)
+    kept = books_kept_lines(books, columns, extra)
     if columns is None:
-        return kept.select(*BOOK_COLUMNS)
+        return kept.select(*BOOK_COLUMNS, *extra)
     return kept.select("isbn", "title", *[c for c in columns if c not in ("isbn", "title")])
 
 
-def users_kept_lines(users: DataFrame) -> DataFrame:
+def users_kept_lines(users: DataFrame, extra=()) -> DataFrame:
     """The profile line kept for each user id: the earliest by lineage."""
-    users = conform(users, USERS, "users")
+    users = conform(users, USERS, "users", extra)
     return first_by_lineage(users.where(F.col("user_id").isNotNull()), "user_id")
 
 
-def users_clean(users: DataFrame) -> DataFrame:
+def users_clean(users: DataFrame, extra=()) -> DataFrame:
     """One profile per user id with the age text parsed to an integer.
 
     The first line is chosen before parsing, so a later line never repairs a bad
     age.
     """
-    return users_kept_lines(users).select("user_id", "location", parse_age("age").alias("age"))
+    return users_kept_lines(users, extra).select("user_id", "location", parse_age("age").alias("age"), *extra)
 
 
-def ratings_clean(ratings: DataFrame, min_rating: int = 0) -> DataFrame:
+def ratings_clean(ratings: DataFrame, min_rating: int = 0, extra=()) -> DataFrame:
     """Rating events whose text converts to an integer of at least ``min_rating``.
 
     Everything else stays: repeats, re-rated pairs, unknown readers and books.
     There is no upper bound, so 11 stays; zero means "read, not scored" and is
     kept by default (``min_rating=1`` keeps explicit scores only).
     """
-    ratings = conform(ratings, RATINGS, "ratings")
+    ratings = conform(ratings, RATINGS, "ratings", extra)
     parsed = ratings.withColumn("rating", lenient_int("rating"))
-    return parsed.where(F.col("rating") >= min_rating).select(*[f.name for f in RATINGS.fields])
+    return parsed.where(F.col("rating") >= min_rating).select(*RATINGS.names, *extra)
 
 
 def rejected_books(books: DataFrame) -> DataFrame:

@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.joins import HOT_SHARE, join_splitting_hot_keys
+from shelfwise.plans.bronze import BRONZE_SCHEMAS, bronze_ingest, read_bronze
 from shelfwise.plans.cleaning import books_clean, ratings_clean, users_clean
+from shelfwise.sources.csv_drops import read_drops
 from shelfwise.sources.schemas import BOOKS, RATINGS, SILVER_COLUMNS, USERS
 from shelfwise.sources.sinks import replace_table
-from shelfwise.sources.tables import require_columns
+from shelfwise.sources.tables import require_columns, undeclared
+
+
+def _extra_columns(tables: dict) -> tuple[dict, dict]:
+    """The tables with undeclared columns under names that Silver has free, and those names per table."""
+    taken, extras = {c.lower() for c in SILVER_COLUMNS}, {}
+    for name, (df, schema) in tables.items():
+        extras[name] = []
+        for column in undeclared(df, schema):
+            free = column
+            while free.lower() in taken:
+                free = f"{name}_{free}"
+            taken.add(free.lower())
+            df = df.withColumnRenamed(column, free)
+            extras[name].append(free)
+        tables[name] = (df, schema)
+    return {name: df for name, (df, _) in tables.items()}, extras
 
 
 def silver(books: DataFrame, users: DataFrame, ratings: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
@@ -19,13 +37,17 @@ def silver(books: DataFrame, users: DataFrame, ratings: DataFrame, hot_share: fl
     is joined through a broadcast of just the hot readers' profiles, so that
     reader's ratings are never shuffled into one task; the other joins are
     planned from measured sizes (broadcast or sort-merge), with adaptive skew
-    handling for the rest.
+    handling for the rest. Columns that no schema declares follow the declared
+    ones, from ratings, readers and books in turn; one whose name is taken gets
+    its table's name in front.
     """
     for df, schema, name in ((books, BOOKS, "books"), (users, USERS, "users"), (ratings, RATINGS, "ratings")):
         require_columns(df, [f.name for f in schema.fields], name)
-    with_user = join_splitting_hot_keys(ratings_clean(ratings), users_clean(users), "user_id", hot_share)
-    joined = with_user.join(books_clean(books), "isbn", "inner")
-    return joined.select(*SILVER_COLUMNS)
+    tables, extra = _extra_columns({"ratings": (ratings, RATINGS), "users": (users, USERS), "books": (books, BOOKS)})
+    with_user = join_splitting_hot_keys(ratings_clean(tables["ratings"], extra=extra["ratings"]),
+                                        users_clean(tables["users"], extra["users"]), "user_id", hot_share)
+    joined = with_user.join(books_clean(tables["books"], extra=extra["books"]), "isbn", "inner")
+    return joined.select(*SILVER_COLUMNS, *extra["ratings"], *extra["users"], *extra["books"])
 
 
 def build_silver(books: DataFrame, users: DataFrame, ratings: DataFrame, path: str) -> DataFrame:
@@ -34,6 +56,15 @@ def build_silver(books: DataFrame, users: DataFrame, ratings: DataFrame, path: s
     return books.sparkSession.read.parquet(path)
 
 
+def csv_drops_to_silver(spark: SparkSession, drops: str, root: str) -> DataFrame:
+    """Land the CSV files under ``drops`` as Bronze in ``root``, build Silver from them and return it.
+
+    ``drops`` has a folder each for books, users and ratings. All headers are checked before anything is written.
+    """
+    bronze_ingest(spark, {name: read_drops(spark, drops, name, schema) for name, schema in BRONZE_SCHEMAS.items()}, root)
+    return build_silver(*[read_bronze(spark, root, name) for name in ("books", "users", "ratings")], f"{root}/silver")
+
+
 def _silver_sql():
     from shelfwise.plans.cleaning import CLEANED_TABLES_SQL
     return ("WITH " + CLEANED_TABLES_SQL + ", silver AS (\n  SELECT " + ", ".join(SILVER_COLUMNS)

@@ -17,6 +17,12 @@ def _file_system(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_of(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    jpath, fs = _file_system(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath()
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     jtarget, fs = _file_system(spark, target)
     fs.mkdirs(jtarget.getParent())

@@ -23,8 +23,13 @@ def require_columns(df: DataFrame, required, what: str = "input") -> DataFrame:
     return df
 
 
-def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFrame:
-    """Select the declared columns in declared order, failing on a missing one.
+def undeclared(df: DataFrame, schema: T.StructType) -> list[str]:
+    """Names of the columns that ``schema`` does not declare."""
+    return [c for c in df.columns if c not in schema.names]
+
+
+def conform(df: DataFrame, schema: T.StructType, what: str = "input", extra=()) -> DataFrame:
+    """Select the declared columns in declared order, then ``extra`` ones, failing on a missing one.
 
     Columns already of the declared type pass through untouched; others are cast,
     which only happens for inputs written with a looser type.
@@ -37,12 +42,13 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
             cols.append(F.col(field.name))
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one landed Parquet table and conform it to its declared schema."""
-    return conform(spark.read.parquet(path), RAW_SCHEMAS[name], f"table {name} at {path}")
+    """Read one landed Parquet table: its declared columns with their types, then all others."""
+    table = spark.read.parquet(path)
+    return conform(table, RAW_SCHEMAS[name], f"table {name} at {path}", undeclared(table, RAW_SCHEMAS[name]))
 
 
 def table_path(dataset_dir: str, name: str) -> str:
