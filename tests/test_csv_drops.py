@@ -12,7 +12,7 @@ from shelfwise.sources.sinks import path_exists
 
 # Made up for the test.
 FILES = {
-    "books/a.csv": 'isbn;title;author;pub_year;publisher;image_url;shelf\n1;"a ""b""; c";;"";p\;u;S2\n',
+    "books/a.csv": 'isbn;title;author;pub_year;publisher;image_url;shelf\n1;"a ""b""; c";;"";p\\;u;S2\n',
     "books/b.csv": "shelf;isbn;title;author;pub_year;publisher;image_url;location\nT2;2; t ;x;1999;p;u;attic\n",
     "users/a.csv": "user_id;location;age\n7;here;30\nseven;there;40\n",
     "ratings/2026-01-01/a.csv": "user_id;isbn;rating\n7;1;5\n7;2;0\n;1;5\n",
