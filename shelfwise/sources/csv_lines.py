@@ -94,12 +94,3 @@ def landing_lines_from_files(spark, path: str) -> DataFrame:
     return (pieces.where(~last_empty)
                   .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"),
                           F.encode(F.regexp_replace("_line", "\r$", ""), "ISO-8859-1").alias("line")))
-
-
-def read_csv_files(spark, path: str, schema, encoding: str = "UTF-8") -> DataFrame:
-    """Read ';'-separated CSV files with a header and a declared all-text schema.
-
-    Declaring the schema avoids an inference pass and keeps ISBN leading zeros.
-    """
-    return (spark.read.options(header=True, encoding=encoding, **CSV_OPTIONS)
-                 .schema(schema).csv(path))
