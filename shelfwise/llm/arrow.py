@@ -32,3 +32,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             held = table.slice(cut)
     if held is not None and held.num_rows:
         yield held
+
+
+def each_group(table: pa.Table, key: str) -> Iterator[pa.Table]:
+    """The rows of every key that has at least two, from a table sorted by ``key``."""
+    keys = table.column(key).to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+    return (table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b - a > 1)

@@ -5,15 +5,14 @@
 2. A set's signature comes from one hash per shingle: the hash range is cut into bins and each bin keeps
    its smallest hash. Empty bins borrow from a full one in an order fixed for that bin (optimal
    densification), so short texts get full signatures too.
-3. Bands of the signature are bucket keys. In a bucket, members are compared with a few centres only
-   (the first member in each of several fixed orders), so candidate links form stars and grow with the
-   bucket, not with its square.
+3. Bands of the signature are bucket keys. In a bucket, members are first compared with one centre only, so
+   candidate links form stars and grow with the bucket, not with its square. Buckets prefer the same centres,
+   so texts that meet in many buckets are compared once.
 4. Candidates are confirmed on the full shingle sets, and confirmed links are joined into groups.
-5. Buckets whose members are still in different groups are searched once more: small ones pair by pair,
-   large ones with new centres.
+5. Buckets whose members are still in different groups are searched in full: small ones pair by pair, large
+   ones tile by tile, where only confirmed links between groups leave a task.
 
-Texts that meet in a large bucket are compared with its centres, not with each other. They still meet in other
-buckets with other centres, so only a text with very few links inside a large group can be left out of it.
+Two similar texts that share a bucket therefore end in one group, however large the bucket is.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.arrow import each_group, whole_groups
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.shingles import mix, shingle_sets
 from shelfwise.session import ensure_checkpoint_dir
@@ -33,10 +33,10 @@ from shelfwise.sources.tables import require_columns
 BINS = 256
 BAND_BINS = 7
 BANDS = BINS // BAND_BINS
-# Centres that a large bucket gets when it is searched again.
-MORE_CENTRES = 3
-# Up to this many members a bucket is searched again pair by pair.
+# Up to this many members a bucket is searched pair by pair, and tile by tile above.
 SMALL_BUCKET = 32
+# Shingles in one tile of a large bucket, about.
+TILE_SHINGLES = 1 << 20
 # Shingle sets sent back to Spark together, at most.
 SET_BYTES = 16 << 20
 
@@ -131,13 +131,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .mapInArrow(_confirm(percent), "a long, b long"))
 
 
-def _stars(buckets: DataFrame, orders: range) -> DataFrame:
-    """Distinct pairs of a bucket's members and its centres, where the two are not in one group yet."""
-    first = {o: F.min(F.struct(F.xxhash64("id", F.lit(o)), F.col("id"), F.col("root"))) for o in orders}
-    mixed = buckets.groupBy("key").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.array(*first.values()).alias("centres"))
-    mixed = mixed.where(F.col("low") < F.col("high")).select("key", F.explode("centres").alias("centre"))
-    return (buckets.join(mixed, "key").where(F.col("root") != F.col("centre.root"))
+def _stars(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs of a bucket's members and its centre."""
+    centres = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), F.col("id"))).alias("centre"))
+    return (buckets.join(centres, "key").where(F.col("id") != F.col("centre.id"))
                    .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
 
@@ -148,6 +145,58 @@ def _across(buckets: DataFrame) -> DataFrame:
     return small.join(other, "key").where("id < b AND root != other").select(F.col("id").alias("a"), "b").distinct()
 
 
+def _tiles(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of large buckets with several groups, dealt so that members of different groups meet.
+
+    Members outside the bucket's largest group are ``asking``: each tile of them meets every tile of the
+    bucket, so members of the largest group are not compared with each other.
+    """
+    large = buckets.where(F.col("members") > SMALL_BUCKET)
+    main = (large.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+                 .agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    members = (large.join(main.select("key", "main.root").withColumnRenamed("root", "main"), "key").join(sizes, "id")
+                    .select("key", "id", "root", "n", (F.col("root") != F.col("main")).alias("asks")).checkpoint())
+    tiles = lambda n: F.ceil(F.sum(n) / TILE_SHINGLES).cast("int")
+    counts = members.groupBy("key").agg(tiles(F.when(F.col("asks"), F.col("n"))).alias("asking_tiles"), tiles(F.col("n")).alias("tiles"))
+    dealt = members.join(counts, "key")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    asking = dealt.where("asks").withColumn("row", own("asking_tiles")).withColumn("column", every("tiles"))
+    asked = dealt.withColumn("row", every("asking_tiles")).withColumn("column", own("tiles"))
+    return asking.withColumn("asking", F.lit(True)).unionByName(asked.withColumn("asking", F.lit(False))).select(
+        F.xxhash64("key", "row", "column").alias("pair"), "id", "root", "asking")
+
+
+def _between_groups(percent: int):
+    """Links that join different groups within each pair of tiles; groups joined on the way count as one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "pair"):
+            found = []
+            for tiles in each_group(table, "pair"):
+                ids, asking = tiles.column("id").to_numpy(), tiles.column("asking").to_numpy()
+                group = tiles.column("root").to_numpy().copy()
+                sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in tiles.column("shingles")]
+                sizes = np.array([len(s) for s in sets])
+                known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                codes, own = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(known), dtype=bool)
+                for i in np.flatnonzero(asking):
+                    fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+                    others = np.flatnonzero(~asking & (group != group[i]) & fits)
+                    if not len(others):
+                        continue
+                    own[codes[i]] = True
+                    starts = np.cumsum(sizes[others]) - sizes[others]
+                    both = np.add.reduceat(own[np.concatenate([codes[j] for j in others])], starts, dtype=np.int64)
+                    own[codes[i]] = False
+                    near = others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
+                    joined, first = np.unique(group[near], return_index=True)
+                    found += [(ids[i], ids[j]) for j in near[first]]
+                    group[np.isin(group, joined)] = group[i]
+            pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -162,12 +211,12 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, size: int = 5,
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = texts.mapInArrow(_sketches(size), "id long, n long, digest binary, bands array<long>").checkpoint()
     distinct = (sketches.where("n > 0 AND id IS NOT NULL").groupBy("digest")
-                        .agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")))
+                        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies")))
     keys = distinct.select(F.col("first_id").alias("id"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     buckets = keys.join(shared, "key").select("key", "id", "members").checkpoint()
 
-    candidates = (distinct.select(F.col("first_id").alias("id"), "digest")
+    candidates = (distinct.select(F.col("first_id").alias("id"), "digest", "n")
                           .join(buckets.select("id").distinct(), "id", "left_semi").checkpoint())
     sets = (texts.join(candidates.select("id"), "id", "left_semi")
                  .mapInArrow(_full_sets(size), "id long, digest binary, shingles binary")
@@ -176,13 +225,14 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, size: int = 5,
     copies = (sketches.join(distinct.where("copies > 1").select("digest", "first_id"), "digest")
                       .where(F.col("id") != F.col("first_id")).select(F.col("first_id").alias("a"), F.col("id").alias("b")))
 
-    grouped = buckets.withColumn("root", F.col("id"))
-    links = _confirmed(_stars(grouped, range(1)), sets, percent).checkpoint()
+    links = _confirmed(_stars(buckets), sets, percent).checkpoint()
     roots = connected_components(links, "a", "b")
     grouped = (buckets.join(roots, buckets["id"] == roots["node"], "left")
                       .select("key", "id", "members", F.coalesce("root", "id").alias("root")))
-    more = _stars(grouped.where(F.col("members") > SMALL_BUCKET), range(1, 1 + MORE_CENTRES)).unionByName(_across(grouped))
-    links = links.unionByName(_confirmed(more.distinct(), sets, percent))
+    tiles = (_tiles(grouped, candidates.select("id", "n")).join(sets, "id")
+                .repartition("pair").sortWithinPartitions("pair", "id"))
+    links = (links.unionByName(_confirmed(_across(grouped), sets, percent))
+                  .unionByName(tiles.mapInArrow(_between_groups(percent), "a long, b long")))
     roots = connected_components(links.unionByName(copies), "a", "b")
     return (sketches.join(roots, sketches["id"] == roots["node"], "left")
                     .select("id", F.col("n").alias("n_shingles"), F.coalesce("root", "id").alias("component_id")))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrow import matrix, whole_groups
+from shelfwise.llm.arrow import each_group, matrix, whole_groups
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.vectors import usable_vectors
 from shelfwise.session import ensure_checkpoint_dir
@@ -105,18 +105,12 @@ def _similar(group: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(np.triu(x @ x.T >= cosine, 1))
 
 
-def _groups(table: pa.Table) -> Iterator[pa.Table]:
-    keys = table.column("pair").to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-    return (table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b - a > 1)
-
-
 def _link(cosine: float):
     """For each filter a star around the first row of every set of linked rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "pair"):
             found = [np.empty((0, 2), dtype=np.int64)]
-            for group in _groups(table):
+            for group in each_group(table, "pair"):
                 i, j = _similar(group, cosine)
                 if len(i):
                     ids, lead = group.column("id").to_numpy(), np.arange(group.num_rows)
@@ -136,7 +130,7 @@ def _count(cosine: float):
     """How many vectors of the other tile (or of its own) each row is linked with, copies included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "pair"):
-            for group in _groups(table):
+            for group in each_group(table, "pair"):
                 x, second = matrix(group.column("unit")), group.column("second").to_numpy()
                 near, copies = x @ x.T >= cosine, group.column("copies").to_numpy()
                 if second.any():

@@ -129,6 +129,14 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert near_duplicates(odd.limit(0), "doc_id", "text").count() == 0
 
 
+def test_light_copies_in_a_large_family_find_each_other(spark):
+    base = prose(1, 600)
+    # Copies with 60 added words are similar to each other, but not to those with 160.
+    texts = [" ".join(base + [f"own{i}x{j}" for j in range(60 if i % 200 == 7 else 160)]) for i in range(2000)]
+    found = {r["id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), "doc_id", "text").collect()}
+    assert found == {i: 7 if i % 200 == 7 else i for i in range(2000)}
+
+
 def test_secrets(spark, odd):
     token = hashlib.sha256(b"made up").hexdigest()
     texts = [f'é token = "{token[:40]}" password: short api_key=longenough1', "secret: token: abcdefghij AKIA" + "Q7" * 8, f"x {token} y",
