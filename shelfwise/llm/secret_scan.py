@@ -24,6 +24,11 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Mean log ratio per character from which a string counts as random.
 LEAST_EVIDENCE = 1.5
+# A string's parts: letters and digits with the joints after them.
+PART = r"[A-Za-z0-9]+[+/_=-]*|[+/_=-]+"
+LEAST_LENGTH = 20
+# What each character of a stretch of parts has to exceed, so that ordinary parts end the stretch.
+PART_LEVEL = 1.0
 # Texts from which ordinary identifiers are learned, and random strings made for them.
 TRAINING_TEXTS = 400
 
@@ -115,6 +120,35 @@ def evidence(string: Column, ratios: list[float]) -> Column:
         lambda s: s / F.length(string))).otherwise(0.0)
 
 
+def random_stretches(span: Column, ratios: list[float]) -> Column:
+    """Stretches of a span's parts that look random, as spans.
+
+    Parts are added up from left to right. A stretch ends where the sum is used up or has fallen by as much as
+    a key needs, so every key is inside a stretch whatever stands around it.
+    """
+    least = LEAST_LENGTH * (LEAST_EVIDENCE - PART_LEVEL)
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    fresh = lambda at, found: F.struct(at.alias("at"), F.lit(0.0).alias("sum"), at.alias("start"), F.lit(0.0).alias("peak"),
+                                       at.alias("end"), found.alias("found"))
+    closed = lambda s: F.when((s["peak"] >= least) & (s["end"] - s["start"] >= LEAST_LENGTH), F.concat(
+        s["found"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))).otherwise(s["found"])
+
+    def step(s, part):
+        at = s["at"] + part["length"]
+        total = s["sum"] + part["score"]
+        higher = total > s["peak"]
+        longer = F.struct(at.alias("at"), total.alias("sum"), s["start"].alias("start"), F.greatest(total, s["peak"]).alias("peak"),
+                          F.when(higher, at).otherwise(s["end"]).alias("end"), s["found"].alias("found"))
+        return F.when((total <= 0) | (s["peak"] - total >= least), fresh(at, closed(s))).otherwise(longer)
+
+    parts = F.transform(F.regexp_extract_all(span["found"], F.lit(PART), F.lit(0)), lambda p: F.struct(
+        F.length(p).alias("length"), (F.length(p) * (evidence(p, ratios) - PART_LEVEL)).alias("score")))
+    found = F.aggregate(parts, fresh(F.lit(0), none), step, closed)
+    return F.transform(found, lambda s: F.struct(
+        (span["start"] + s["start"]).alias("start"), (span["start"] + s["end"]).alias("end"), span["kind"].alias("kind"),
+        F.substring(span["found"], s["start"] + 1, s["end"] - s["start"]).alias("found")))
+
+
 def scan_secrets(docs: DataFrame, id_col: str, text_col: str, ratios: list[float]) -> DataFrame:
     """All columns of ``docs`` under ``doc`` (a struct), with the secrets in each text.
 
@@ -127,7 +161,9 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, ratios: list[float
     text = F.coalesce(F.col(f"doc.`{text_col}`"), F.lit(""))
     rows = docs.select(F.struct("*").alias("doc")).withColumn("base", base_spans(text))
     unknown = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter(_spans(text, 3, CANDIDATE), lambda s: unknown(s) & (evidence(s["found"], ratios) >= LEAST_EVIDENCE))
+    whole = lambda s: unknown(s) & (evidence(s["found"], ratios) >= LEAST_EVIDENCE)
+    added = F.flatten(F.transform(_spans(text, 3, CANDIDATE), lambda s: F.when(whole(s), F.array(s)).otherwise(
+        F.filter(random_stretches(s, ratios), unknown))))
     return rows.withColumn("spans", F.array_sort(F.concat("base", added)))
 
 

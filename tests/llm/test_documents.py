@@ -161,6 +161,20 @@ def test_secrets(spark, odd):
     assert held.where((evidence(F.col("s"), ratios) > 0) != F.col("y")).count() <= 2
 
 
+def test_random_keys_behind_names_and_paths(spark):
+    # The keys are made up for the test.
+    draw = random.Random(5)
+    keys = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=24)) for _ in range(60)]
+    frames = ["client_credential={}", "see http://example.com/services/hooks/incoming/{} now", "/first/{}/and/then/the/other/part/of/the/path"]
+    docs = documents(spark, [frames[i % 3].format(k) for i, k in enumerate(keys)] + ["/services/hooks/incoming/messages/of_the_day=plain-words"])
+    training = documents(spark, [" ".join("services and hooks for incoming messages of people who write about the other part of a client".split()[i % 9 :] * 20) for i in range(300)])
+    ratios = character_ratios(labelled_strings(training, "doc_id", "text"))
+    rows = scan_secrets(docs, "doc_id", "text", ratios).select("doc.doc_id", "spans", remove_secrets(F.col("doc.text"), F.col("spans")).alias("clean")).collect()
+    clean = {r["doc_id"]: r["clean"] for r in rows}
+    assert [k for i, k in enumerate(keys) if k[4:20] in clean[i]] == []
+    assert next(r["spans"] for r in rows if r["doc_id"] == len(keys)) == []
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     draw, texts = random.Random(3), []
     for i in range(700):
