@@ -4,7 +4,8 @@ Every source gets a share of all words by its weight, but at most ``MOST_COPIES`
 is cut off is shared again among the others. A source's budget is met in two steps. Whole passes take every
 document equally often. The rest is fitted by document length: documents are counted by length, most of the
 rest is taken evenly over all lengths, and the last words are fitted by a bounded knapsack over the lengths
-still available. Which documents of a length are taken follows from a seeded hash, so reruns agree.
+still available. Where long documents keep that from meeting the budget, a knapsack over the whole budget
+chooses them first. Which documents of a length are taken follows from a seeded hash, so reruns agree.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 # Words of a budget that the knapsack fits exactly; the part before it is spread evenly over the lengths.
 FITTED_WORDS = 4096
+# Units of words in which the search for long documents keeps sums at most, in one step and in all steps.
+SUMS_HELD = 1 << 21
+SUMS_SEARCHED = 1 << 27
 # A length's documents are ranked in this many parts, so that no task ranks all documents of one length.
 PARTS = 1024
 
@@ -35,6 +39,57 @@ def word_count(text: Column) -> Column:
 
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths sum up to nearly ``budget``."""
+    taken = _spread(lengths, counts, budget)
+    if lengths @ taken < min(budget, int(lengths @ counts)):
+        chosen = _choose_long(lengths, counts, budget)
+        others = np.where(lengths > FITTED_WORDS, 0, counts)
+        again = chosen + _spread(lengths, others, budget - int(lengths @ chosen))
+        if lengths @ again > lengths @ taken:
+            return again
+    return taken
+
+
+def _choose_long(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each long length to take so that the short ones can fill the rest of the budget.
+
+    Every unit of words remembers the largest sum in it that long documents reach. Among the sums that
+    leave no more than the short documents hold, the one nearest to an even share is taken.
+    """
+    long = sorted(np.flatnonzero((lengths > FITTED_WORDS) & (lengths <= budget)), key=lambda i: -lengths[i])
+    steps = []
+    for i in long:
+        free, some = min(int(counts[i]), budget // int(lengths[i])), 1
+        while free > 0:
+            steps.append((i, min(some, free)))
+            free, some = free - some, 2 * some
+    unit = budget // max(1, min(SUMS_HELD, SUMS_SEARCHED // max(1, len(steps)))) + 1
+    sums = np.full(budget // unit + 1, -1, dtype=np.int64)
+    sums[0], changes = 0, []
+    for i, some in steps:
+        more = sums[sums >= 0] + some * int(lengths[i])
+        more = more[more <= budget]
+        # Sums rise from unit to unit, so the last one written to a unit is its largest.
+        best = np.full(len(sums), -1, dtype=np.int64)
+        best[more // unit] = more
+        higher = best > sums
+        sums[higher] = best[higher]
+        changes.append(np.packbits(higher))
+    reached = sums[sums >= 0]
+    short = int(lengths @ np.where(lengths > FITTED_WORDS, 0, counts))
+    filled = np.minimum(budget, reached + short)
+    even = budget * (1 - short / int(lengths @ counts))
+    at = int(min(reached[filled == filled.max()], key=lambda x: abs(x - even)))
+    taken = np.zeros(len(lengths), dtype=np.int64)
+    for (i, some), higher in zip(reversed(steps), reversed(changes)):
+        cell = at // unit
+        if higher[cell >> 3] >> (7 - (cell & 7)) & 1:
+            taken[i] += some
+            at -= some * int(lengths[i])
+    return taken
+
+
+def _spread(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """Take documents evenly over all lengths and fit the last words exactly."""
     taken, total = np.zeros(len(lengths), dtype=np.int64), int(lengths @ counts)
     if budget >= total:
         return counts.copy()

@@ -101,6 +101,18 @@ def test_fitted_lengths_never_exceed_the_budget():
         assert (taken >= 0).all() and (taken <= counts).all() and budget - lengths.min() <= lengths @ taken <= budget
 
 
+def test_long_documents_are_taken_where_the_budget_needs_them():
+    assert fit_lengths(np.array([300, 1_000_000]), np.array([1000, 1]), 1_100_000).tolist() == [333, 1]
+    draw = np.random.default_rng(4)
+    for _ in range(20):
+        lengths, counts = np.unique(draw.integers(5_000, 60_000, 6)), draw.integers(1, 3, 6)
+        counts = counts[: len(lengths)]
+        budget, sums = int(draw.integers(5_000, lengths @ counts)), {0}
+        for length in np.repeat(lengths, counts).tolist():
+            sums |= {s + length for s in sums}
+        assert lengths @ fit_lengths(lengths, counts, budget) == max(s for s in sums if s <= budget)
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     texts = []
     for group in range(25):
