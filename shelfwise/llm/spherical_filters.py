@@ -5,7 +5,7 @@ angle share a filter almost surely, two unrelated ones hardly ever. The directio
 vector is cut into two pieces, each piece has its own list of random directions, and every combination of
 one direction per piece is a filter. A vector's best filters are then found by combining the best
 directions of its pieces, without visiting the others (list decoding): the cap around a vector is as wide
-as it takes to exceed the threshold in ``FILTERS`` directions.
+as it takes to exceed the threshold in a given number of directions, which grows with the table.
 
 Vectors are joined on their filters, verified by their cosine in double precision, and joined into groups.
 Links are counted afterwards inside each group, where all of them lie. Rows that share a filter or a group
@@ -27,9 +27,13 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.vectors import usable_vectors
 from shelfwise.session import ensure_checkpoint_dir
 
-# Filters that hold a vector. Vectors with a cosine of 0.9 share about 20 of them, so the chance that such a
-# pair shares none is far below one in a thousand.
+# Filters that hold a vector in a table of up to ``FEW_ROWS``. Vectors of 64 components with a cosine of 0.9 then
+# share about 20 of them, and about one such pair in a thousand shares none.
 FILTERS = 96
+FEW_ROWS = 100_000
+# Caps get narrower as filters get more, so a pair shares a smaller part of its filters. This power of the row
+# count makes up for it: pairs as above still share 20 filters or more on average at 100 million rows.
+GROWTH = 0.14
 # Unrelated vectors that a vector meets in one filter, on average; the number of filters follows from it.
 STRANGERS = 0.2
 TILE_ROWS = 2048
@@ -37,15 +41,22 @@ TILE_ROWS = 2048
 BLOCK_ROWS = 128
 
 
+def filters_per_vector(rows: int) -> int:
+    """Number of filters that hold a vector, so that similar vectors share as many in large tables as in small ones."""
+    return math.ceil(FILTERS * max(1.0, rows / FEW_ROWS) ** GROWTH)
+
+
 def directions_per_piece(rows: int) -> int:
     """Length of each piece's direction list, so that filters stay sparse however many rows there are."""
-    return max(FILTERS, math.ceil(math.sqrt(rows * FILTERS / STRANGERS)))
+    filters = filters_per_vector(rows)
+    return max(filters, math.ceil(math.sqrt(rows * filters / STRANGERS)))
 
 
 class ProductCode:
-    """The filters for vectors of one length, the same in every task."""
+    """The filters for vectors of one length in a table of ``rows``, the same in every task."""
 
-    def __init__(self, length: int, per_piece: int):
+    def __init__(self, length: int, rows: int):
+        self.filters, per_piece = filters_per_vector(rows), directions_per_piece(rows)
         random = np.random.Generator(np.random.PCG64([length, per_piece]))
         # A random rotation spreads structured vectors evenly over the pieces.
         self.turn = np.linalg.qr(random.standard_normal((length, length)))[0]
@@ -56,33 +67,34 @@ class ProductCode:
             self.codes.append(code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-300))
 
     def decode(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector the numbers of its ``FILTERS`` best filters."""
+        """For each vector the numbers of its best filters."""
+        n = self.filters
         turned = vectors @ self.turn
         best, scores = [], []
         for piece, code in zip((turned[:, : self.cut], turned[:, self.cut :]), self.codes):
             s = piece @ code.T
-            top = np.argpartition(-s, FILTERS - 1, axis=1)[:, :FILTERS]
+            top = np.argpartition(-s, n - 1, axis=1)[:, :n]
             best.append(top)
             scores.append(np.take_along_axis(s, top, axis=1))
         sums = (scores[0][:, :, None] + scores[1][:, None, :]).reshape(len(vectors), -1)
-        top = np.argpartition(-sums, FILTERS - 1, axis=1)[:, :FILTERS]
-        left, right = (np.take_along_axis(b, t, axis=1) for b, t in zip(best, (top // FILTERS, top % FILTERS)))
+        top = np.argpartition(-sums, n - 1, axis=1)[:, :n]
+        left, right = (np.take_along_axis(b, t, axis=1) for b, t in zip(best, (top // n, top % n)))
         return left * len(self.codes[1]) + right
 
 
-def _assign(per_piece: int):
+def _assign(rows_in_table: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, ProductCode] = {}
         for batch in batches:
             lengths = np.array([len(v) for v in batch.column(1)], dtype=np.int64)
             for length in np.unique(lengths).tolist():
-                code = codes.setdefault(length, None) or ProductCode(length, per_piece)
+                code = codes.setdefault(length, None) or ProductCode(length, rows_in_table)
                 codes[length] = code
                 rows = np.flatnonzero(lengths == length)
                 for part in np.array_split(rows, math.ceil(len(rows) / BLOCK_ROWS)):
                     own = batch.take(pa.array(part))
                     filters = code.decode(matrix(own.column(1)))
-                    ids = np.repeat(own.column(0).to_numpy(), FILTERS)
+                    ids = np.repeat(own.column(0).to_numpy(), code.filters)
                     keys = (filters.ravel() * 1_000_003 + length).astype(np.int64)
                     yield pa.record_batch([pa.array(ids), pa.array(keys)], names=["id", "key"])
     return run
@@ -162,7 +174,7 @@ def near_duplicate_vectors(table: DataFrame, id_col: str, vector_col: str, cosin
                    .where(F.col("id") != F.col("first_id")).select("id", "first_id"))
 
     held = (distinct.select("id", "unit")
-                    .mapInArrow(_assign(directions_per_piece(distinct.count())), "id long, key long").checkpoint())
+                    .mapInArrow(_assign(distinct.count()), "id long, key long").checkpoint())
     tiles = _in_tiles(held, "key").select("id", "pair").join(distinct, "id").select("pair", "id", "unit")
     links = (tiles.repartition("pair").sortWithinPartitions("pair", "id")
                   .mapInArrow(_link(cosine), "a long, b long"))

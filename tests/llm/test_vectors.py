@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.spherical_filters import near_duplicate_vectors
+from shelfwise.llm.spherical_filters import ProductCode, near_duplicate_vectors
 from shelfwise.llm.topk_search import search_blocks, top_k_search
 
 SCHEMA = "vec_id long, embedding array<float>, id string, unit string, length int"
@@ -39,6 +39,17 @@ def test_linked_vectors_equal_brute_force(spark):
     assert near_duplicate_vectors(table(spark, ODD).limit(0), "vec_id", "embedding").count() == 0
 
 
+def test_similar_vectors_share_filters_in_large_tables():
+    random, code = np.random.default_rng(0), ProductCode(64, 10_000_000)
+    x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in random.standard_normal((2, 500, 64)))
+    other -= (other * x).sum(axis=1, keepdims=True) * x
+    y = 0.9 * x + np.sqrt(1 - 0.9**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    parts = range(0, 500, 100)
+    pairs = zip(*(np.concatenate([code.decode(v[i : i + 100]) for i in parts]) for v in (x, y)))
+    shared = np.array([len(np.intersect1d(a, b)) for a, b in pairs])
+    assert shared.mean() >= 20 and (shared == 0).sum() <= 2
+
+
 def test_search_equals_brute_force(spark):
     x = np.concatenate([groups(), groups()])  # every score ties with another
     found = top_k_search(table(spark, [*enumerate(x.tolist()), *ODD]), "vec_id", "embedding", F.col("id") % 20 == 0, k=7).collect()
