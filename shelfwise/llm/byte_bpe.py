@@ -24,8 +24,8 @@ def _byte_letters() -> dict[str, int]:
 def byte_encoding(definition: str):
     """An encoder for a tokenizer definition (the JSON text of a byte-level BPE tokenizer).
 
-    ``encode_ordinary`` of the result gives a text's ids without special tokens; a text that spells a
-    special token is ordinary text.
+    ``encode_ordinary`` of the result takes a text that spells an added token, such as an end mark, as ordinary
+    text; ``token_ids`` can give it that token's id.
     """
     import tiktoken
 
@@ -33,13 +33,22 @@ def byte_encoding(definition: str):
     split = parts["pre_tokenizer"] or {}
     if parts["model"]["type"] != "BPE" or parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
         raise ValueError("only byte-level BPE tokenizers without normalizer and prefix space are supported")
-    letters, special = _byte_letters(), {t["content"] for t in parts["added_tokens"]}
+    if any(t[how] for t in parts["added_tokens"] for how in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on what stands around them are not supported")
+    letters, special = _byte_letters(), {t["content"]: t["id"] for t in parts["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): n for token, n in parts["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_ids(encoding, text: str) -> list[int]:
-    """The text's ids, also where it holds very long runs of white space."""
+def token_ids(encoding, text: str, added: bool = False) -> list[int]:
+    """The text's ids, also where it holds very long runs of white space.
+
+    With ``added``, text that spells an added token gets its id, as the tokenizer itself does by default.
+    """
+    if added and any(token in text for token in encoding.special_tokens_set):
+        longest = sorted(encoding.special_tokens_set, key=len, reverse=True)
+        parts = re.split(f"({'|'.join(map(re.escape, longest))})", text)
+        return [i for n, part in enumerate(parts) for i in ([encoding.encode_single_token(part)] if n % 2 else token_ids(encoding, part))]
     ids, at = [], 0
     if len(text) >= 100_000:
         for gap in _LONG_GAP.finditer(text):

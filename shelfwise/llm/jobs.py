@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.chat import format_conversations, read_conversations
+from shelfwise.llm.collocations import collocations
 from shelfwise.llm.minhash import near_duplicates
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.packing import pack_documents
+from shelfwise.llm.quality_rules import apply_rules, certified_cutoffs, measure_texts
 from shelfwise.llm.secret_scan import PATTERNS, character_ratios, describe, labelled_strings, scan_secrets
 from shelfwise.llm.spherical_filters import near_duplicate_vectors
+from shelfwise.llm.token_alignment import align_tokens, read_tokenizers
 from shelfwise.llm.token_counts import count_tokens, read_pieces
 from shelfwise.llm.topk_search import top_k_search
 from shelfwise.llm.toxicity import score_toxicity, train_toxicity
@@ -98,3 +101,22 @@ def document_token_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Number of unigram tokens and words of every document, to plan training budgets."""
     counts = count_tokens(_read(spark, dataset_dir, "documents"), "doc_id", "text", read_pieces(tokenizer_file(PIECES)))
     return counts.withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Which documents to keep by quality, with rules that provably reject few good documents of any language."""
+    measured = measure_texts(_read(spark, dataset_dir, "documents"), "doc_id", "text", "lang")
+    labels = _read(spark, dataset_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("good"))
+    judged = apply_rules(measured, certified_cutoffs(measured.join(labels, "id")))
+    return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_collocations(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(_read(spark, dataset_dir, "documents"), "text", "lang").withColumnRenamed("group", "lang")
+
+
+def aligned_documents(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    pair = read_tokenizers(spark, tokenizer_file(BYTE_BPE), tokenizer_file(PIECES))
+    return align_tokens(_read(spark, dataset_dir, "documents"), "doc_id", "text", pair).withColumnRenamed("id", "doc_id")

@@ -32,7 +32,7 @@ def _encode(definition):
         for batch in batches:
             first, ids, starts, held = 0, [], [], 0
             for row in range(batch.num_rows):
-                own = token_ids(encoding, batch.column(1)[row].as_py() or "")
+                own = token_ids(encoding, batch.column(1)[row].as_py() or "", added=True)
                 own.append(END_ID)
                 ids.append(np.array(own, dtype="<u2").tobytes())
                 starts.append(start)
@@ -88,7 +88,8 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer_path:
     Returns one row per piece: ``(id, start, length, ids, doc_tokens, sequence_id, offset)``, where ``ids``
     holds the piece's ids as little-endian 32-bit integers, ``start`` its place in the document and
     ``offset`` its place in the sequence. Every id lies in exactly one piece and only the last sequence may
-    be shorter than the window. A null or empty text gives the single id 0. Repeated rows are packed as
+    be shorter than the window. A text that spells an added token gets that token's id there. A null or empty text gives
+    the single id 0. Repeated rows are packed as
     often as they occur, a null id is kept, and other columns are ignored. The vocabulary may hold up to
     65,536 ids.
     """

@@ -73,6 +73,15 @@ def test_long_white_space_is_encoded():
     assert token_ids(encoding, f"a{gap}b") == encoding.encode_ordinary(f"a{gap}b")
 
 
+def test_added_tokens_in_texts_get_their_ids():
+    from tokenizers import Tokenizer
+
+    path = jobs.tokenizer_file(jobs.BYTE_BPE)
+    tokenizer, encoding = Tokenizer.from_file(path), byte_encoding(open(path, encoding="utf-8").read())
+    for text in ("<|endoftext|>", "a <|endoftext|><|endoftext|> b", "in<|endoftext|>side", "<|endoftext", " <|endoftext|>  "):
+        assert token_ids(encoding, text, added=True) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mixing_meets_targets(spark, odd):
     texts = [" ".join(prose(i, 1 + i % 90)) for i in range(900)]
     mixed = mix_sources(documents(spark, texts), "doc_id", "text", "source").select("doc.source", "size", "source_size", "target", "taken")
