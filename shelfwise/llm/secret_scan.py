@@ -29,26 +29,67 @@ PART = r"[A-Za-z0-9]+[+/_=-]*|[+/_=-]+"
 LEAST_LENGTH = 20
 # What each character of a stretch of parts has to exceed, so that ordinary parts end the stretch.
 PART_LEVEL = 1.0
+# Matches that are put into one list before lists are joined; joining copies all that came before.
+LISTED = 256
 # Texts from which ordinary identifiers are learned, and random strings made for them.
 TRAINING_TEXTS = 400
 
 
+SPAN = "struct<start:int,end:int,kind:int,found:string>"
+
+
+def _running(items: Column, step, result: str) -> Column:
+    """The results of ``step`` for every item in turn, as an array of ``result`` types.
+
+    ``step`` takes a number, 0 at first, and an item; it gives the number for the next item and the result.
+    """
+    state = lambda at, results: F.struct(at.alias("at"), results.alias("results"))
+
+    def add(seen, item):
+        at, found = step(seen["at"], item)
+        return state(at, F.concat(seen["results"], F.array(found)))
+
+    def add_part(seen, part):
+        more = F.aggregate(part, state(seen["at"], F.array().cast(f"array<{result}>")), add)
+        return state(more["at"], F.concat(seen["results"], F.array(more["results"])))
+
+    def cut(items):
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(LISTED)), lambda i: F.slice(items, i, LISTED))
+
+    # As the element of an array the items are worked out once, not for every part.
+    parts = F.transform(F.array(items), cut)[0]
+    return F.flatten(F.aggregate(parts, state(F.lit(0), F.array().cast(f"array<array<{result}>>")), add_part, lambda seen: seen["results"]))
+
+
 def _spans(text: Column, kind: int, pattern: str) -> Column:
     """All matches of a pattern from left to right: (start, end, kind, found), counted in code points."""
     lengths = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(lengths.alias("gap"), found.alias("found"))
-    none = F.array().cast("array<struct<start:int,end:int,kind:int,found:string>>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
-    def step(seen, match):
-        start = seen["at"] + match["gap"]
+    def step(at, match):
+        start = at + match["gap"]
         end = start + F.coalesce(F.length(match["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), match["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), match["found"].alias("found"))
+
+    # The text after the last match is an item without a match.
+    every = _running(F.arrays_zip(lengths.alias("gap"), found.alias("found")), step, SPAN)
+    return F.when(text.rlike(pattern), F.filter(every, lambda s: s["found"].isNotNull())).otherwise(F.array().cast(f"array<{SPAN}>"))
+
 
-    every = F.aggregate(steps, state, step, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), F.filter(every, lambda s: s["found"].isNotNull())).otherwise(none)
+def _marked(spans: Column, base: Column) -> Column:
+    """``(span, free)`` for spans that don't overlap each other; free ones overlap no base span either.
+
+    In the order of their starts a span is free if all base spans before it have ended and none begins within it.
+    """
+    ordered = F.array_sort(F.concat(base, spans))
+    pairs = F.arrays_zip(ordered.alias("span"), F.slice(ordered, 2, F.greatest(F.size(ordered), F.lit(1))).alias("next"))
+
+    def step(reached, pair):
+        span, added = pair["span"], pair["span"]["kind"] == len(PATTERNS)
+        free = (reached <= span["start"]) & (pair["next"].isNull() | (pair["next"]["start"] >= span["end"]))
+        return F.when(added, reached).otherwise(F.greatest(reached, span["end"])), F.struct(span.alias("span"), free.alias("free"))
+
+    return F.filter(_running(pairs, step, f"struct<span:{SPAN},free:boolean>"), lambda m: m["span"]["kind"] == len(PATTERNS))
 
 
 def base_spans(text: Column) -> Column:
@@ -114,10 +155,14 @@ def character_ratios(samples: DataFrame) -> list[float]:
 def evidence(string: Column, ratios: list[float]) -> Column:
     """Mean log ratio of a string's characters; above zero it looks more random than ordinary."""
     table = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
-    pair = lambda i: _nth(F.substring(string, i, F.lit(1))) * (len(ALPHABET) + 1) + _nth(F.substring(string, i + 1, F.lit(1))) + 1
-    return F.when(F.length(string) > 1, F.aggregate(
-        F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), lambda s, i: s + F.element_at(table, pair(i)),
-        lambda s: s / F.length(string))).otherwise(0.0)
+    state = lambda before, total: F.struct(before.alias("before"), total.alias("sum"))
+
+    def step(s, letter):
+        nth = _nth(letter)
+        return state(nth, s["sum"] + F.when(s["before"] < 0, 0.0).otherwise(F.element_at(table, s["before"] * (len(ALPHABET) + 1) + nth + 1)))
+
+    # The string is taken apart once; looking up its characters by number would start from its beginning each time.
+    return F.when(F.length(string) > 1, F.aggregate(F.split(string, ""), state(F.lit(-1), F.lit(0.0)), step, lambda s: s["sum"] / F.length(string))).otherwise(0.0)
 
 
 def random_stretches(span: Column, ratios: list[float]) -> Column:
@@ -159,12 +204,12 @@ def scan_secrets(docs: DataFrame, id_col: str, text_col: str, ratios: list[float
     """
     require_columns(docs, [id_col, text_col], "documents")
     text = F.coalesce(F.col(f"doc.`{text_col}`"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("base", base_spans(text))
-    unknown = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    whole = lambda s: unknown(s) & (evidence(s["found"], ratios) >= LEAST_EVIDENCE)
-    added = F.flatten(F.transform(_spans(text, 3, CANDIDATE), lambda s: F.when(whole(s), F.array(s)).otherwise(
-        F.filter(random_stretches(s, ratios), unknown))))
-    return rows.withColumn("spans", F.array_sort(F.concat("base", added)))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("base", base_spans(text)).withColumn("long", _spans(text, len(PATTERNS), CANDIDATE))
+    random = lambda m: m["free"] & (evidence(m["span"]["found"], ratios) >= LEAST_EVIDENCE)
+    added = F.flatten(F.transform(_marked(F.col("long"), F.col("base")), lambda m: F.when(random(m), F.array(m["span"])).otherwise(random_stretches(m["span"], ratios))))
+    rows = rows.withColumn("added", F.when(F.size("long") > 0, added).otherwise(F.col("long")))
+    free = F.transform(F.filter(_marked(F.col("added"), F.col("base")), lambda m: m["free"]), lambda m: m["span"])
+    return rows.select("doc", "base", F.when(F.size("added") > 0, F.array_sort(F.concat("base", free))).otherwise(F.col("base")).alias("spans"))
 
 
 def remove_secrets(text: Column, spans: Column, mark: str = "[secret removed]") -> Column:
