@@ -19,10 +19,11 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts in ``column`` of each slice take about ``most_bytes``."""
+def small_slices(batches: Iterator[pa.RecordBatch], column: int, field: str | None = None, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts in ``column``, or in that field of it, take about ``most_bytes`` in each slice."""
     for batch in batches:
-        ends, start = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        texts = batch.column(column) if field is None else pc.struct_field(batch.column(column), [field])
+        ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))

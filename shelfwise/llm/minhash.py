@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrow import each_group, whole_groups
+from shelfwise.llm.arrow import each_group, small_slices, whole_groups
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.shingles import mix, shingle_sets
 from shelfwise.session import ensure_checkpoint_dir
@@ -77,7 +77,7 @@ def set_digest(shingles: np.ndarray) -> bytes:
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, 1):
             with np.errstate(over="ignore"):
                 counts, digests, signatures = [], [], []
                 for shingles in shingle_sets(batch.column(1), size):
@@ -96,7 +96,7 @@ def _sketches(size: int):
 
 def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, 1):
             rows, held = [], 0
             for row, shingles in enumerate(shingle_sets(batch.column(1), size)):
                 with np.errstate(over="ignore"):

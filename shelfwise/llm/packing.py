@@ -17,33 +17,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.arrow import small_slices
 from shelfwise.llm.byte_bpe import byte_encoding, token_ids
 from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.tables import require_columns
 
 END_ID = 0
 # Ids sent back to Spark together, at most (bytes).
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def _encode(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part, start = byte_encoding(definition.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            first, ids, starts, held = 0, [], [], 0
-            for row in range(batch.num_rows):
-                own = token_ids(encoding, batch.column(1)[row].as_py() or "", added=True)
-                own.append(END_ID)
-                ids.append(np.array(own, dtype="<u2").tobytes())
+        for batch in small_slices(batches, 1):
+            ids, starts = [], []
+            for text in batch.column(1):
+                own = np.array([*token_ids(encoding, text.as_py() or "", added=True), END_ID], dtype="<u2")
+                ids.append(own.tobytes())
                 starts.append(start)
                 start += len(own)
-                held += len(ids[-1])
-                if held > BATCH_BYTES or row == batch.num_rows - 1:
-                    yield pa.record_batch(
-                        [pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
-                         batch.column(0).slice(first, len(ids)), pa.array(ids, pa.binary())],
-                        names=["part", "start_in_part", "id", "ids"])
-                    first, ids, starts, held = row + 1, [], [], 0
+            yield pa.record_batch([pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), batch.column(0), pa.array(ids, pa.binary())],
+                                  names=["part", "start_in_part", "id", "ids"])
     return run
 
 

@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed together; a longer text is taken alone.
-CHUNK_BYTES = 1 << 20
+# Bytes of text hashed together. A longer text is hashed in pieces that end between words.
+CHUNK_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -31,23 +31,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, extended when a longer text comes."""
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse."""
+    both = np.empty((2, n), dtype=np.uint64)
+    both[:, :1], both[0, 1:], both[1, 1:] = 1, _BASE, _BASE_INVERSE
+    return tuple(np.cumprod(both, axis=1, dtype=np.uint64))
 
-    def __init__(self):
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
-            for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-                steps = np.full(size, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
-        return self.up, self.down
-
-
-_POWERS = _Powers()
+_POWERS = _powers(CHUNK_BYTES + 1)
 
 
 def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,15 +53,35 @@ def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ends_text = begins_text[begins_text > 0] - 1
     last[ends_text] = ~gap[ends_text]
     begin, end = np.flatnonzero(first), np.flatnonzero(last)
-    up, down = _POWERS.upto(len(data) + 1)
+    up, down = _POWERS if len(data) <= CHUNK_BYTES else _powers(len(data) + 1)  # one very long word
     total = np.cumsum(_BYTE_VALUES[_LOWER[data]] * up[: len(data)], dtype=np.uint64)
     before = np.where(begin > 0, total[begin - 1], np.uint64(0))
     hashes = mix((total[end] - before) * down[begin])
     return hashes, np.searchsorted(begin, starts)
 
 
+def _words_of_long_text(data: np.ndarray) -> np.ndarray:
+    """Word hashes of one text, taken in pieces."""
+    found, at = [], 0
+    while at < len(data):
+        stop, span = min(at + CHUNK_BYTES, len(data)), CHUNK_BYTES
+        while stop < len(data) and not _SPACE[data[stop]]:
+            gaps = np.flatnonzero(_SPACE[data[max(at, stop - span) : stop]])
+            if len(gaps):
+                stop = max(at, stop - span) + int(gaps[-1]) + 1
+                break
+            stop, span = min(stop + CHUNK_BYTES, len(data)), CHUNK_BYTES
+        found.append(_words(data[at:stop], np.array([0]))[0])
+        at = stop
+    return np.concatenate(found)
+
+
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    words, bounds = _words(data, offsets)
+    if len(data) > CHUNK_BYTES:
+        words = _words_of_long_text(data)
+        bounds = np.array([0, len(words)])
+    else:
+        words, bounds = _words(data, offsets)
     factor, rolled = np.uint64(_BASE), np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
     for j in range(size):
         rolled = rolled * factor + words[j : j + len(rolled)]

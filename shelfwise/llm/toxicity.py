@@ -14,13 +14,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from shelfwise.llm.arrow import small_slices
 from shelfwise.session import ensure_checkpoint_dir
 from shelfwise.sources.tables import require_columns
 
@@ -93,18 +95,18 @@ def text_features(text: str, words: _Words) -> list[float]:
             rate(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), rate(b"!?"), rate(b"*#$%@&"), sum(f[2] for _, f in found) / total]
 
 
-def _featurize(lexicon):
+def _featurize(lexicon, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(lexicon.value)
-        for batch in batches:
-            features = [text_features(text.as_py() or "", words) for text in batch.column(1)]
+        for batch in small_slices(batches, 0, text_col):
+            features = [text_features(text.as_py() or "", words) for text in pc.struct_field(batch.column(0), [text_col])]
             yield pa.record_batch([batch.column(0), pa.array(features, pa.list_(pa.float64()))], names=["doc", "features"])
     return run
 
 
 def _with_features(docs: DataFrame, text_col: str, lexicon) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_featurize(lexicon), rows.select("doc").schema.add("features", ArrayType(DoubleType())))
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.mapInArrow(_featurize(lexicon, text_col), StructType([*rows.schema, StructField("features", ArrayType(DoubleType()))]))
 
 
 def learn_lexicon(rows: DataFrame) -> dict[str, float]:

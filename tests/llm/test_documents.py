@@ -5,13 +5,16 @@ All texts are made up for the tests; what looks like a secret or a chat mark is
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
 import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from shelfwise.llm.minhash import near_duplicates
 from shelfwise.llm.mixing import fit_lengths, mix_sources
 from shelfwise.llm.packing import assemble_sequences, pack_documents
 from shelfwise.llm.secret_scan import ASSIGN, character_ratios, describe, evidence, labelled_strings, remove_secrets, scan_secrets
+from shelfwise.llm.shingles import shingle_sets
 from shelfwise.llm.token_counts import count_tokens, read_pieces
 from shelfwise.llm.toxicity import score_toxicity, train_toxicity
 from shelfwise.llm.warc import read_archives, write_archives
@@ -196,6 +200,26 @@ def test_random_keys_behind_names_and_paths(spark):
     assert next(r["spans"] for r in rows if r["doc_id"] == len(keys)) == []
 
 
+def test_long_strings_and_many_matches_take_seconds(spark):
+    # Random bytes that are made up for the test.
+    draw = random.Random(6)
+    embedded = base64.b64encode(draw.randbytes(300_000)).decode()
+    numbers = [f"{draw.getrandbits(128):032x}" for _ in range(8000)]
+    docs = documents(spark, [f"image {embedded} end", " ".join(numbers), "word " * 200_000])
+    training = documents(spark, [" ".join("plain words that people write about their houses and gardens".split()[i % 7 :] * 20) for i in range(300)])
+    ratios = character_ratios(labelled_strings(training, "doc_id", "text"))
+    start = time.monotonic()
+    found = {r[0]: r[1] for r in scan_secrets(docs, "doc_id", "text", ratios).select("doc.doc_id", describe(F.col("spans"))).collect()}
+    assert time.monotonic() - start < 60
+    assert found == {0: f"random:6:{6 + len(embedded)}", 1: ",".join(f"hex:{33 * i}:{33 * i + 32}" for i in range(8000)), 2: ""}
+
+
+def test_long_texts_have_the_shingles_of_their_words():
+    texts = ["".join(f"word{i} and other " for i in range(40_000)), "x" * 700_000, (" " * 300_000 + "a") * 2, ("y" * 300_000 + " ") * 3, "a b c d"]
+    sizes = [len(s) for s in shingle_sets(pa.array(texts), 3)]
+    assert sizes == [119_998, 1, 1, 1, 2]
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     draw, texts = random.Random(3), []
     for i in range(700):
