@@ -2,11 +2,13 @@
 
 Toxic documents are dropped, one document of each group of near duplicates stays, secrets are cut out of the
 texts, sources are mixed to their target weights and the result is packed. Every stage gets all rows that the
-one before it kept; its output is written as Parquet and read again, so a failed run loses one stage at most.
+one before it kept; its output is written as Parquet and read again. A run that failed goes on after its last
+finished stage when it is started again under the same run id.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.secret_scan import character_ratios, labelled_strings, remove_secrets, scan_secrets
 from shelfwise.llm.toxicity import score_toxicity, train_toxicity
 from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.sources.sinks import completed_table_exists, path_exists
 from shelfwise.sources.tables import table_path
 
 
@@ -44,10 +47,11 @@ def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and random strings in the texts; every document stays."""
     ratios = character_ratios(labelled_strings(docs, "doc_id", "text"))
     found = scan_secrets(docs, "doc_id", "text", ratios)
-    clean = F.when(F.size("spans") > 0, remove_secrets(F.col("doc.text"), F.col("spans"))).otherwise(F.col("doc.text"))
-    length = F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return found.select("doc.*", clean.alias("clean_text"), "spans").withColumn("text", F.col("clean_text")).withColumn(
-        "n_chars", length).select(*docs.columns)
+    text = F.col("doc.text")
+    clean = F.when(F.size("spans") > 0, remove_secrets(text, F.col("spans"))).otherwise(text)
+    cut = found.select("doc", F.struct(clean.alias("text"), (F.size("spans") > 0).alias("changed")).alias("clean"))
+    values = {"text": F.col("clean.text"), "n_chars": F.when(F.col("clean.changed"), F.length("clean.text").cast("long")).otherwise(F.col("doc.n_chars"))}
+    return cut.select(*[values.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +71,17 @@ STAGES = [("toxicity", drop_toxic), ("near_duplicates", drop_near_duplicates), (
           ("mixing", mix), ("packing", pack)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``; stage results lie in a new folder of the shared one."""
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+    """All stages over the documents of ``sf_dir``; stage results lie in the run's folder of the shared one.
+
+    Each attempt at a stage has a folder of its own, and a half-written one is never read.
+    """
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus-{run_id or uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempts = (f"{folder}/{name}-{n}" for n in itertools.count(1))
+        path = next(p for p in attempts if completed_table_exists(spark, p) or not path_exists(spark, p))
+        if not path_exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
