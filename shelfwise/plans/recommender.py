@@ -11,10 +11,11 @@ from __future__ import annotations
 import time
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import UNKNOWN_GROUP, age_group
+from shelfwise.operators.matching import best_matches
 from shelfwise.sources.sinks import replace_table
 
 RANK = 10
@@ -22,9 +23,6 @@ MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
 TOP_N = 10
-# Largest candidate list (rows of two ints) that is broadcast; longer lists take a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 # Blocks of factors per side.
 FACTOR_BLOCKS = 16
@@ -135,112 +133,31 @@ def evaluate(scored: DataFrame, train: DataFrame) -> DataFrame:
         F.sqrt(F.avg(base_err * base_err)).alias("baseline"))
 
 
-def _is_zero(features):
-    """True for an all-zero factor (non-negative factors, so the sum of values is zero)."""
-    return F.aggregate(features, F.lit(0.0).cast("double"), lambda acc, x: acc + F.abs(x)) == 0
-
-
-def _ranked(recs: DataFrame, key: str, other: str, n: int) -> DataFrame:
-    """Flatten MLlib's recommendation arrays and number them by score, ties to the smaller index."""
-    flat = recs.select(key, F.explode("recommendations").alias("r")).select(
-        key, F.col(f"r.{other}").cast("int").alias(other), F.col("r.rating").cast("float").alias("score"))
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(other).asc())
-    return flat.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-
-
-def _smallest_ids(factors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` smallest ids having a factor, with positions 1..k (a bounded table)."""
-    ids = factors.select(F.col("id").cast("int").alias("id"))
-    return ids.orderBy("id").limit(k).withColumn("pos", F.row_number().over(Window.orderBy("id")).cast("int"))
+def _factors(factors: DataFrame) -> DataFrame:
+    return factors.select(F.col("id").cast("int").alias("id"), "features")
 
 
-def _all_ties(zero_keys: DataFrame, key: str, other: str, other_factors: DataFrame, n: int) -> DataFrame:
-    """Lists of keys whose factor is zero: every candidate scores 0, so the
-    ``n`` smallest candidate ids win. The candidate table has at most ``n`` rows
-    and is broadcast to the keys' rank slots."""
-    firsts = _smallest_ids(other_factors, n).select(F.col("pos").alias("rank"), F.col("id").alias(other))
-    slots = zero_keys.select(key, F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank"))
-    return slots.join(F.broadcast(firsts), "rank").select(key, other, F.lit(0.0).cast("float").alias("score"),
-                                                          F.col("rank").cast("int"))
-
-
-def _top_with_ties(recs: DataFrame, keys: DataFrame, key: str, other: str, other_factors: DataFrame,
-                   n: int) -> DataFrame:
-    zero = keys.where(_is_zero("features")).select(F.col("id").cast("int").alias(key))
-    ranked = _ranked(recs, key, other, n).join(zero, key, "left_anti")
-    return ranked.unionByName(_all_ties(zero, key, other, other_factors, n))
+def _lists(best: DataFrame, key: str, other: str) -> DataFrame:
+    return best.select(F.col("query").alias(key), F.col("item").alias(other), F.col("score").cast("float").alias("score"), "rank")
 
 
 def recommend_top_n(model: ALSModel, n: int = TOP_N) -> DataFrame:
-    """The ``n`` highest-scoring items for every user with a factor (rated ones may appear).
-
-    MLlib scores blocks of user factors against blocks of item factors and keeps
-    a bounded top-n per block, so no pair list is ever materialised. Users
-    whose factor is zero score every item 0; their lists are the ``n``
-    smallest item indices, as ties go to the smaller index.
-    """
-    return _top_with_ties(model.recommendForAllUsers(n), model.userFactors, "user_index", "item_index",
-                          model.itemFactors, n)
+    """The ``n`` highest-scoring items for every user with a factor (rated ones may appear), ties to the smaller index."""
+    return _lists(best_matches(_factors(model.userFactors), _factors(model.itemFactors), n), "user_index", "item_index")
 
 
 def recommend_readers(model: ALSModel, n: int = TOP_N) -> DataFrame:
-    """The ``n`` highest-scoring users for every item with a factor (zero items: smallest user indices)."""
-    return _top_with_ties(model.recommendForAllItems(n), model.itemFactors, "item_index", "user_index",
-                          model.userFactors, n)
+    """The ``n`` highest-scoring users for every item with a factor, ties to the smaller index."""
+    return _lists(best_matches(_factors(model.itemFactors), _factors(model.userFactors), n), "item_index", "user_index")
 
 
 def recommend_excluding_rated(model: ALSModel, rated: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Top-``n`` items per user among the items that user has not rated.
-
-    Each user asks for ``n`` plus at least its number of rated items, so that
-    after removing rated items at least ``n`` remain when they exist. Users are
-    grouped by that count rounded up to a power of two, so one heavy rater only
-    enlarges the request of its own group and the number of groups grows with
-    the logarithm of the largest count. Users with a zero factor score every
-    item 0, so they take the smallest unrated item indices (ties go to the
-    smaller index) without any scoring.
+    """Top-``n`` items per user among the items that user has not rated, ties to the smaller index.
+
+    Rated items are left out while a block of items is scored, so all users take one and the same search.
     """
-    spark = model.userFactors.sparkSession
-    pairs = rated.select(F.col("user_index").cast("int").alias("user_index"),
-                         F.col("item_index").cast("int").alias("item_index")).distinct()
-    users = model.userFactors.select(F.col("id").cast("int").alias("user_index"),
-                                     _is_zero("features").alias("zero"))
-    per_user = pairs.groupBy("user_index").agg(F.count(F.lit(1)).alias("n_rated"))
-    sized = (users.join(per_user, "user_index", "left")
-                  .withColumn("n_rated", F.coalesce("n_rated", F.lit(0)))
-                  .withColumn("bucket", F.ceil(F.log2(F.col("n_rated") + 1)).cast("int")))
-    # One row per user; every group's branch reads it, so it is computed once.
-    sized = sized.checkpoint(eager=True)
-    scored_users = sized.where(~F.col("zero"))
-    buckets = sorted(r["bucket"] for r in scored_users.select("bucket").distinct().collect())
-    parts = []
-    for b in buckets:
-        subset = scored_users.where(F.col("bucket") == b).select("user_index")
-        recs = model.recommendForUserSubset(subset, n + (1 << b))
-        parts.append(recs.select("user_index", F.explode("recommendations").alias("r")).select(
-            "user_index", F.col("r.item_index").cast("int").alias("item_index"),
-            F.col("r.rating").cast("float").alias("score")))
-    zero_users = sized.where(F.col("zero"))
-    most_rated = zero_users.agg(F.max("n_rated")).first()[0]
-    if most_rated is not None:
-        # Each zero user needs its n + n_rated smallest item ids; the candidate
-        # table holds the longest such prefix, at most the number of items.
-        firsts = _smallest_ids(model.itemFactors, n + most_rated).select(
-            F.col("pos").alias("_pos"), F.col("id").alias("item_index"))
-        slots = zero_users.select("user_index", F.explode(
-            F.sequence(F.lit(1), F.col("n_rated") + F.lit(n))).alias("_pos"))
-        if n + most_rated <= BROADCAST_MAX_ROWS:
-            firsts = F.broadcast(firsts)
-        parts.append(slots.join(firsts, "_pos").select(
-            "user_index", "item_index", F.lit(0.0).cast("float").alias("score")))
-    if not parts:
-        return spark.createDataFrame([], "user_index int, item_index int, score float, rank int")
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    unrated = candidates.join(pairs, ["user_index", "item_index"], "left_anti")
-    w = Window.partitionBy("user_index").orderBy(F.col("score").desc(), F.col("item_index").asc())
-    return unrated.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    pairs = rated.select(F.col("user_index").cast("int").alias("query"), F.col("item_index").cast("int").alias("item"))
+    return _lists(best_matches(_factors(model.userFactors), _factors(model.itemFactors), n, left_out=pairs), "user_index", "item_index")
 
 
 def decode_user_recs(recs: DataFrame, users: DataFrame, items: DataFrame, books: DataFrame) -> DataFrame:
