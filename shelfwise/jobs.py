@@ -15,6 +15,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators.joins import stored
 from shelfwise.plans import bronze, cleaning, discovery, gold, refresh, reports, saved_models
 from shelfwise.plans import features as feat
 from shelfwise.plans import insights as ins
@@ -285,7 +286,7 @@ def decoded_features(spark: SparkSession, data: str) -> DataFrame:
     root = _features_root(spark, data)
     if root is None:
         return _empty(spark, "user_id bigint, isbn string, title string, rating float")
-    books = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
+    books = stored(cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"]))
     return feat.decoded_features(spark.read.parquet(f"{root}/features"),
                                  spark.read.parquet(f"{root}/user_dictionary"),
                                  spark.read.parquet(f"{root}/item_dictionary"), books)

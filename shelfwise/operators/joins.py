@@ -1,39 +1,18 @@
-"""Equi-joins that keep very frequent keys out of a single task."""
+"""Joins of a large table with small tables that were just aggregated."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A key holding at least this share of the large side's rows is handled apart.
-HOT_SHARE = 0.01
+from shelfwise.session import ensure_checkpoint_dir
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows of ``df``.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, for use as one side of a join.
 
-    Found with one map-side-combined count over the key column only; at most
-    ``1 / share`` keys can qualify, so the list is bounded.
+    An aggregate leaves its rows partitioned by its key, and a join by that key builds on this. Adaptive execution then
+    can't split the other side, so one very frequent key would keep a single task busy. After a stored side both sides
+    are shuffled for the join alone, and frequent keys are split by their measured size, however many there are.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return []
-    return [r[key] for r in counts.where(F.col("_n") >= F.lit(share * total)).select(key).collect()]
-
-
-def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Inner join of ``big`` with ``small`` (one row per key) that splits hot keys off.
-
-    Rows of ``big`` whose key is hot join a broadcast of just the hot keys'
-    rows of ``small`` (at most ``1 / share`` rows), so they stay spread over
-    the tasks that read them and are never shuffled to one task; all other
-    rows take the ordinary join, which the planner sizes from measured data.
-    """
-    hot = hot_keys(big, key, share)
-    if not hot:
-        return big.join(small, key, "inner")
-    is_hot = F.col(key).isin(hot)
-    hot_rows = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, "inner")
-    other_rows = big.where(~is_hot).join(small.where(~is_hot), key, "inner")
-    return hot_rows.unionByName(other_rows)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import lenient_int, parse_age
 from shelfwise.operators.dedup import first_by_lineage
+from shelfwise.operators.joins import stored
 from shelfwise.operators.multiset import except_all
 from shelfwise.sources.schemas import BOOKS, RATINGS, USERS
 from shelfwise.sources.tables import conform
@@ -104,8 +105,8 @@ def rejected_ratings(books: DataFrame, users: DataFrame, ratings: DataFrame) ->
     right, so nothing multiplies).
     """
     ratings = conform(ratings, RATINGS, "ratings")
-    user_keys = users_kept_lines(users).select("user_id", F.lit(True).alias("_has_user"))
-    book_keys = books_kept_lines(books).select("isbn", F.lit(True).alias("_has_book"))
+    user_keys = stored(users.where("user_id IS NOT NULL").select("user_id").distinct()).withColumn("_has_user", F.lit(True))
+    book_keys = stored(books.where("isbn IS NOT NULL AND title IS NOT NULL").select("isbn").distinct()).withColumn("_has_book", F.lit(True))
     probed = (ratings.withColumn("_value", lenient_int("rating"))
                      .join(user_keys, "user_id", "left")
                      .join(book_keys, "isbn", "left"))

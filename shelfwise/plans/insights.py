@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import in_closed_range, year_number
+from shelfwise.operators.joins import stored
 from shelfwise.operators.ranking import top_k
 from shelfwise.operators.sketches import approx_distinct, heavy_hitters, histogram_quantiles
 from shelfwise.plans.cleaning import CLEANED_TABLES_SQL, books_clean
@@ -78,7 +79,7 @@ def approx_heavy_books(silver: DataFrame, share: float = 0.0045) -> DataFrame:
 def unmatched_isbns(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """ISBN texts used by ratings that match no cleaned book, with rows and readers."""
     ratings = conform(ratings, RATINGS, "ratings")
-    keys = books_clean(books).select("isbn")
+    keys = stored(books_clean(books, columns=[]).select("isbn"))
     orphans = ratings.where(F.col("isbn").isNotNull()).join(keys, "isbn", "left_anti")
     return orphans.groupBy("isbn").agg(F.count(F.lit(1)).alias("rows"),
                                        F.count_distinct("user_id").alias("users"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.joins import HOT_SHARE, join_splitting_hot_keys
+from shelfwise.operators.joins import stored
 from shelfwise.plans.bronze import BRONZE_SCHEMAS, bronze_ingest, read_bronze
 from shelfwise.plans.cleaning import books_clean, ratings_clean, users_clean
 from shelfwise.sources.csv_drops import read_drops
@@ -29,24 +29,22 @@ def _extra_columns(tables: dict) -> tuple[dict, dict]:
     return {name: df for name, (df, _) in tables.items()}, extras
 
 
-def silver(books: DataFrame, users: DataFrame, ratings: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+def silver(books: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
     """One denormalised row per cleaned rating whose reader and book are known.
 
     Both joins are inner equi-joins against tables with one row per key, so no
-    rating multiplies. A reader holding at least ``hot_share`` of all ratings
-    is joined through a broadcast of just the hot readers' profiles, so that
-    reader's ratings are never shuffled into one task; the other joins are
-    planned from measured sizes (broadcast or sort-merge), with adaptive skew
-    handling for the rest. Columns that no schema declares follow the declared
+    rating multiplies. The cleaned readers and books are written first; joins from
+    stored tables are planned from measured sizes, and adaptive execution splits the
+    ratings of very active readers and of best-sellers over several tasks. Columns that no schema declares follow the declared
     ones, from ratings, readers and books in turn; one whose name is taken gets
     its table's name in front.
     """
     for df, schema, name in ((books, BOOKS, "books"), (users, USERS, "users"), (ratings, RATINGS, "ratings")):
         require_columns(df, [f.name for f in schema.fields], name)
     tables, extra = _extra_columns({"ratings": (ratings, RATINGS), "users": (users, USERS), "books": (books, BOOKS)})
-    with_user = join_splitting_hot_keys(ratings_clean(tables["ratings"], extra=extra["ratings"]),
-                                        users_clean(tables["users"], extra["users"]), "user_id", hot_share)
-    joined = with_user.join(books_clean(tables["books"], extra=extra["books"]), "isbn", "inner")
+    readers = stored(users_clean(tables["users"], extra["users"]))
+    listed = stored(books_clean(tables["books"], extra=extra["books"]))
+    joined = ratings_clean(tables["ratings"], extra=extra["ratings"]).join(readers, "user_id").join(listed, "isbn")
     return joined.select(*SILVER_COLUMNS, *extra["ratings"], *extra["users"], *extra["books"])
 
 

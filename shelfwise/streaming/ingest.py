@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.cleaning import CLEANED_TABLES_SQL, ratings_clean
 from shelfwise.sources.sinks import path_exists
-from shelfwise.sources.schemas import RATINGS
-from shelfwise.streaming.sources import FILES_PER_TRIGGER, ratings_stream, run_until_caught_up
+from shelfwise.streaming.sources import FILES_PER_TRIGGER, append_until_caught_up, ratings_stream, run_until_caught_up, stream_id
 
 KEY = ["user_id", "isbn"]
 LATEST_COLUMNS = ["user_id", "isbn", "rating", "landed_at", "src_file", "src_line"]
@@ -26,9 +23,7 @@ def incremental_bronze_ingest(spark: SparkSession, landing_dir: str, bronze_dir:
     whole, across reruns and restarts. Rows are copied unchanged (repeats are
     data). Returns the Bronze ratings table as committed.
     """
-    stream = ratings_stream(spark, landing_dir, files_per_trigger)
-    run_until_caught_up(stream.writeStream.format("parquet").option("path", bronze_dir), checkpoint)
-    return spark.read.schema(RATINGS).parquet(bronze_dir)
+    return append_until_caught_up(ratings_stream(spark, landing_dir, files_per_trigger), bronze_dir, checkpoint)
 
 
 def _latest(df: DataFrame) -> DataFrame:
@@ -62,11 +57,6 @@ def compact_latest(spark: SparkSession, table_dir: str, target_dir: str) -> None
     current_ratings(spark, table_dir).write.parquet(f"{target_dir}/batch=compacted")
 
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The stream's own id, new for every new checkpoint, so that repeated batch numbers never replace older batches."""
-    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
-
-
 def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Upsert arriving drop files into the table of every reader's current rating per book.
@@ -76,7 +66,7 @@ def latest_rating_upsert(spark: SparkSession, landing_dir: str, table_dir: str,
     stream = ratings_stream(spark, landing_dir, files_per_trigger)
 
     def merge(batch: DataFrame, number: int) -> None:
-        append_latest(batch, table_dir, f"{_stream_id(spark, checkpoint)}-{number}")
+        append_latest(batch, table_dir, f"{stream_id(spark, checkpoint)}-{number}")
 
     writer = stream.writeStream.foreachBatch(merge)
     run_until_caught_up(writer, checkpoint)

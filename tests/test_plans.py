@@ -25,12 +25,6 @@ def test_silver_plan_is_jvm_only_with_pushed_filters(spark, small):
     assert "BroadcastHashJoin" in plan
 
 
-def test_hot_reader_takes_a_broadcast_branch(spark, small):
-    # The sample tables promise one reader with a large share of all ratings.
-    plan = _plan(silver(*_tables(spark, small)))
-    assert "Union" in plan
-
-
 def test_top_titles_limit_groups_before_the_shuffle(spark, small):
     books, users, ratings = _tables(spark, small)
     top = reports.top_titles_by_age_group(reports.banded(reports.raw_joined(books, users, ratings)))

@@ -141,3 +141,27 @@ def test_upsert_goes_on_after_compaction(spark, scratch):
     _land(spark, landing, second, "d2")
     after = _by_pair(ingest.latest_rating_upsert(spark, landing, f"{scratch}/new", ckpt))
     assert set(before) <= set(after) and after[(2, "0000000011")] == 1
+
+
+def test_streams_without_their_checkpoint_lose_no_row(spark, scratch):
+    first, second = _two_drops()
+    books_raw, users_raw, _ = fixtures.tables(spark)
+    books, users = books_clean(books_raw).checkpoint(), users_clean(users_raw).checkpoint()
+    landing, new = f"{scratch}/landing", f"{scratch}/new"
+    for number in range(4):
+        _land(spark, landing, first[2 * number : 2 * number + 2], f"d{number}")
+    jobs = {"bronze": lambda table, c: ingest.incremental_bronze_ingest(spark, landing, table, c, 1),
+            "silver": lambda table, c: live.stream_silver(spark, landing, books, users, table, c, 1),
+            "summary": lambda table, c: live.stream_book_summary(spark, landing, books, users, table, c, 1),
+            "histogram": lambda table, c: live.stream_rating_distribution(spark, landing, table, c, 1)}
+    before = {name: job(f"{scratch}/{name}", f"{scratch}/c-{name}").collect() for name, job in jobs.items()}
+    _land(spark, landing, second, "d9")
+    for name, job in jobs.items():
+        want = table_fingerprint(job(f"{new}/{name}", f"{new}/c-{name}"))
+        if name in ("bronze", "silver"):  # refused before anything is written
+            with pytest.raises(ValueError, match="restore that folder"):
+                job(f"{scratch}/{name}", f"{scratch}/lost-{name}")
+            assert spark.read.parquet(f"{scratch}/{name}").count() == len(before[name])
+            assert table_fingerprint(job(f"{scratch}/{name}", f"{scratch}/c-{name}")) == want
+        else:
+            assert table_fingerprint(job(f"{scratch}/{name}", f"{scratch}/lost-{name}")) == want
