@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.bands import AGE_LABELS, age_group, band_ordinal, band_table
 from shelfwise.functions.formatting import decimal_label
 from shelfwise.functions.parsing import decimal_number, year_number
 from shelfwise.operators.ranking import top_n_per_group
+from shelfwise.sources.csv_drops import read_tolerant_drops
 from shelfwise.sources.schemas import BOOKS, RATINGS, USERS
+from shelfwise.sources.sinks import replace_table
 from shelfwise.sources.tables import conform
 
 AS_OF_YEAR = 2025
@@ -158,6 +160,28 @@ def age_year_heatmap(cells: DataFrame) -> DataFrame:
     return grid.join(cells, ["age_group", "pub_year"], "left").select("age_group", "band", "pub_year", "avg_rating", label.alias("label"))
 
 
+def reports_from_drops(spark: SparkSession, drops: str, root: str) -> DataFrame:
+    """Rebuild the three reports from the CSV files under ``drops``, write each as a table in ``root`` and return all rows.
+
+    ``drops`` has a folder each for books, users and ratings. ``report`` names the report of a row; columns that
+    a report lacks are null.
+    """
+    books, users, ratings = (read_tolerant_drops(spark, drops, name, schema).checkpoint() for name, schema in
+                             (("books", BOOKS), ("users", USERS), ("ratings", RATINGS)))
+    bands = banded(raw_joined(books, users, ratings)).checkpoint()
+    reports = {"top_titles_by_age_group": top_titles_by_age_group(bands).withColumnRenamed("rating_count", "n"),
+               "age_year_cells": age_year_cells(bands).withColumnRenamed("pub_year", "value"),
+               "rating_distribution": rating_distribution(ratings).withColumnRenamed("rating", "value")}
+    columns = {"age_group": "string", "title": "string", "value": "double", "rnk": "int", "avg_rating": "double", "n": "bigint"}
+    rows = []
+    for name, report in reports.items():
+        replace_table(report, f"{root}/reports/{name}")
+        written = spark.read.parquet(f"{root}/reports/{name}")
+        rows.append(written.select(F.lit(name).alias("report"), *[
+            (F.col(c) if c in written.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()]))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 # Expected results as SQL (DuckDB, over views books, users, ratings) of the reports.
 _DECIMAL_RE = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 DECIMAL_TEXT_SQL = "CASE WHEN regexp_matches({c}, '" + _DECIMAL_RE + "') THEN TRY_CAST(trim({c}) AS DOUBLE) END"

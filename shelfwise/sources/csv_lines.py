@@ -73,24 +73,3 @@ def books_csv_tolerant(lines: DataFrame) -> DataFrame:
     """Book drops read as the reports read them: Latin-1, over-long lines skipped,
     missing-value tokens as null."""
     return parse_book_lines(lines, "ISO-8859-1", max_fields=len(BOOK_CSV_COLUMNS), missing_tokens=MISSING_TOKENS)
-
-
-def landing_lines_from_files(spark, path: str) -> DataFrame:
-    """Turn CSV drop files into (file_name, line_no, line) rows with their raw bytes.
-
-    Each file is read whole as one binary record, so line numbers follow the
-    file; files are spread over tasks, one file per record. Bytes are mapped
-    through Latin-1 (a one-to-one byte/character mapping), split on line
-    breaks and mapped back, so every line keeps its exact bytes whatever its
-    encoding. A trailing carriage return is removed, and the empty piece
-    after a final line break is not a line. The binary reader caps a file at
-    2 GB; larger drops must be split upstream.
-    """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("file_name"), F.decode("content", "ISO-8859-1").alias("_text"))
-    pieces = files.select("file_name", F.size(F.split("_text", "\n")).alias("_n"),
-                          F.posexplode(F.split("_text", "\n")).alias("_pos", "_line"))
-    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("_line") == "")
-    return (pieces.where(~last_empty)
-                  .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"),
-                          F.encode(F.regexp_replace("_line", "\r$", ""), "ISO-8859-1").alias("line")))

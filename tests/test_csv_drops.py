@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 
 import pytest
 
 from shelfwise.plans.silver import csv_drops_to_silver
-from shelfwise.sources.csv_drops import numbered_lines
+from shelfwise.sources import csv_drops
+from shelfwise.sources.csv_drops import numbered_lines, read_tolerant_drops
+from shelfwise.sources.csv_lines import MISSING_TOKENS
+from shelfwise.sources.schemas import BOOKS
 from shelfwise.sources.sinks import path_exists
 
 # Made up for the test.
@@ -56,3 +62,34 @@ def test_lines_are_numbered_across_splits(spark, scratch):
     finally:
         for key, value in old.items():
             spark.conf.set(key, value)
+
+
+def test_records_with_line_breaks_are_read_once_across_splits(spark, scratch, monkeypatch):
+    # Made-up records: breaks, separators and quotes inside fields, records that are too short or too long.
+    draw, header = random.Random(8), "isbn;title;author;pub_year;publisher;image_url"
+    values = ["plain", "", "a;b", 'say "so"', "two\nlines", "\n\n", "é", "NULL", "three\n\nlines; \"x\"\n", "l" * 300]
+    records = [[str(i), *draw.choices(values, k=draw.choice([3, 5, 5, 5, 5, 6, 8]))] for i in range(4000)]
+    folder = f"{scratch}/books"
+    os.makedirs(folder)
+    for name, own in (("a.csv", records[:3900]), ("b.csv", records[3900:])):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(f"{header}\n")
+            csv.writer(out, delimiter=";", lineterminator="\n").writerows(own)
+            out.write("\n")
+    monkeypatch.setattr(csv_drops, "STRETCH", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        found = {r["isbn"]: r for r in read_tolerant_drops(spark, scratch, "books", BOOKS).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {}
+    for name in ("a.csv", "b.csv"):
+        with open(f"{folder}/{name}", encoding="latin-1", newline="") as file:
+            text, line = file.read(), 1
+        for row in list(csv.reader(io.StringIO(text, newline=""), delimiter=";"))[:-1]:
+            if line > 1 and len(row) <= 6:
+                want[row[0]] = ([None if v in ("", *MISSING_TOKENS) else v for v in row] + [None] * (6 - len(row)), f"books/{name}", line)
+            line += 1 + sum(v.count("\n") for v in row)
+    assert {i: ([*r[:6]], r["src_file"], r["src_line"]) for i, r in found.items()} == want and len(want) > 2500

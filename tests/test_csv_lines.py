@@ -58,23 +58,3 @@ def test_tolerant_dialect(spark):
 def test_field_count_ignores_quoted_separators(spark):
     df = spark.createDataFrame([('a;"b;c";d',), ("a;;",), ("x",)], "t string")
     assert [r[0] for r in df.select(field_count(df.t)).collect()] == [3, 3, 1]
-
-
-def test_lines_from_files_round_trip(spark, scratch):
-    import os
-
-    from shelfwise.sources.csv_lines import landing_lines_from_files
-
-    folder = os.path.join(scratch, "drops")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "books-1.csv"), "wb") as fh:
-        fh.write(b"\r\n".join(LINES) + b"\r\n")
-    with open(os.path.join(folder, "books-2.csv"), "wb") as fh:
-        fh.write(b"\n".join(LINES[:3]))
-    lines = landing_lines_from_files(spark, folder)
-    got = {(os.path.basename(r["file_name"]), r["line_no"]): bytes(r["line"]) for r in lines.collect()}
-    want = {("books-1.csv", i + 1): b for i, b in enumerate(LINES)}
-    want.update({("books-2.csv", i + 1): b for i, b in enumerate(LINES[:3])})
-    assert got == want
-    parsed = books_csv_tolerant(lines).where("file_name like '%books-1.csv'")
-    assert parsed.count() == len(_brute("latin-1", True))
