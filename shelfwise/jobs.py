@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.joins import stored
-from shelfwise.plans import bronze, cleaning, discovery, gold, refresh, reports, saved_models
+from shelfwise.plans import bronze, cleaning, discovery, gold, layer_names, model_release, refresh, reports, saved_models
 from shelfwise.plans import features as feat
 from shelfwise.plans import insights as ins
 from shelfwise.plans import recommender as rec
@@ -297,18 +297,15 @@ def train_test_split(spark: SparkSession, data: str) -> DataFrame:
 
 
 def train_recommender(spark: SparkSession, data: str, run_id: str | None = None) -> DataFrame:
-    """Build features, fit the recommender and save it under a run-stamped folder.
+    """Save the recommender of the current input, with its dictionaries, under a run-stamped folder.
 
-    Returns the saved model's factors, read back from the saved copy.
+    It is trained once per version of the input; scoring and recommending use the same model. Returns the saved model's factors, read back from the saved copy.
     """
-    ws = workspace(spark, data)
-    written = feat.build_features(_silver(spark, data), f"{ws}/gold")
-    if not written["written"]:
+    ctx = model_context(spark, data)
+    if ctx is None:
         return _empty(spark, FACTORS_DDL)
-    features = spark.read.parquet(written["features"])
-    model = rec.fit(rec.training_rows(feat.train_test_split(features)))
-    model_dir = f"{ws}/models/{run_id or rec.run_stamp()}"
-    rec.save_model(model, model_dir, spark.read.parquet(written["users"]), spark.read.parquet(written["items"]))
+    model_dir = f"{workspace(spark, data)}/models/{run_id or rec.run_stamp()}"
+    rec.save_model(ctx.model, model_dir, ctx.users, ctx.items)
     return rec.factor_rows(rec.load_model(model_dir))
 
 
@@ -411,6 +408,19 @@ def publish_saved_run(spark: SparkSession, data: str, run_id: str | None = None)
     return spark.read.parquet(path)
 
 
+def release_daily_model(spark: SparkSession, data: str, trained_until: str = "2026-12-15 23:30:00", run_id: str | None = None) -> DataFrame:
+    """Train the day's run, test it with the saved ones on later ratings and publish the lists of the best."""
+    run_id = run_id or "".join(c for c in trained_until.replace(" ", "_") if c.isdigit() or c == "_")
+    titles = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
+    return model_release.release_daily_model(spark, _silver(spark, data), *_saved_vectors(spark, data), titles, trained_until, run_id,
+                                             _version_root(spark, data))
+
+
+def recommend_new_readers(spark: SparkSession, data: str) -> DataFrame:
+    titles = cleaning.books_clean(read_dataset_table(spark, data, "books"), columns=["title"])
+    return saved_models.recommend_new_readers(read_dataset_table(spark, data, "ratings"), *_saved_vectors(spark, data), titles)
+
+
 def reader_taste_neighbours(spark: SparkSession, data: str) -> DataFrame:
     return saved_models.reader_taste_neighbours(_saved_vectors(spark, data)[0])
 
@@ -425,6 +435,10 @@ def weekly_trending_books(spark: SparkSession, data: str) -> DataFrame:
     return discovery.weekly_trending_books(_silver(spark, data))
 
 
+def rating_bursts(spark: SparkSession, data: str) -> DataFrame:
+    return discovery.rating_bursts(_silver(spark, data), spark.read.parquet(table_path(data, "rating_times")))
+
+
 def isbn_repairs(spark: SparkSession, data: str) -> DataFrame:
     return discovery.isbn_repairs(read_dataset_table(spark, data, "books"), read_dataset_table(spark, data, "ratings"))
 
@@ -531,3 +545,17 @@ def sql_over_layers(spark: SparkSession, data: str) -> DataFrame:
     refresh.refresh_all(spark, _sources(spark, data), root, "views", train=False).collect()
     views = refresh.register_layers(spark, root)
     return spark.sql(refresh.layer_overview_sql(views))
+
+
+def layer_catalogue(spark: SparkSession, data: str) -> DataFrame:
+    """Write the layers, register their names, and query them by name from a new session."""
+    ws = workspace(spark, data)
+    bronze_ingest(spark, data)
+    build_silver(*raw_tables(spark, data), f"{ws}/silver")
+    gold.write_book_summary(spark.read.parquet(f"{ws}/silver"), f"{ws}/gold/book_summary")
+    replace_table(model_features(spark, data), f"{ws}/gold/model_features")
+    layers = {f"bronze_{name}": f"bronze/{name}" for name in ("books", "users", "ratings")} | {
+        "silver": "silver", "book_summary": "gold/book_summary", "model_features": "gold/model_features"}
+    for name, path in layers.items():
+        layer_names.register(spark, f"{ws}/names", name, f"{ws}/{path}")
+    return layer_names.check_names(spark.newSession(), f"{ws}/names", refresh.table_fingerprint)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("books", "users", "ratings", "landing_lines", "model_readers", "model_books")
+TABLES = ("books", "users", "ratings", "landing_lines", "rating_times", "model_readers", "model_books")
 
 
 def duck_rows(sql: str, dataset_dir: str):

@@ -55,6 +55,7 @@ CASES = {
     "age_year_heatmap": reports.AGE_YEAR_HEATMAP_SQL,
     "similar_books": discovery.SIMILAR_BOOKS_SQL,
     "weekly_trending_books": discovery.WEEKLY_TRENDING_BOOKS_SQL,
+    "rating_bursts": discovery.RATING_BURSTS_SQL,
     "isbn_repairs": discovery.ISBN_REPAIRS_SQL,
     "model_run_history": saved_models.MODEL_RUN_HISTORY_SQL,
     "publish_saved_run": saved_models.PUBLISH_SAVED_RUN_SQL,

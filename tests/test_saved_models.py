@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise import jobs
 from shelfwise.operators.matching import best_matches
 from shelfwise.plans import saved_models
+from shelfwise.sources.schemas import RATINGS
 from shelfwise.sources.tables import table_path
 
 
@@ -56,3 +57,28 @@ def test_tuning_chooses_the_smallest_error(spark, small):
     assert len(results) == 2 and len(chosen) == 1
     assert chosen[0][3] == min(r[3] for r in results)
     assert len({(r[2], r[4]) for r in results}) == 1
+
+
+def test_new_readers_get_lists_from_their_own_ratings(spark):
+    draw = np.random.default_rng(9)
+    books = {f"b{i}": draw.gamma(1, 1, 3).astype(np.float32) for i in range(40)}
+    ratings = [(u, f"b{draw.integers(45)}", str(draw.integers(11))) for u in range(12) for _ in range(u * 3)] + [(20, "b1", "0"), (None, "b2", "5"), (21, "b3", "x")]
+    rated = spark.createDataFrame([(u, b, r, "f", i, None) for i, (u, b, r) in enumerate(ratings)], RATINGS)
+    vectors = spark.createDataFrame([("2", b, v.tolist()) for b, v in books.items()] + [("1", "b0", [9.0] * 3)], "run_id string, isbn string, features array<float>")
+    readers = spark.createDataFrame([("2", 11, [1.0] * 3), ("1", 10, [1.0] * 3)], "run_id string, user_id long, features array<float>")
+    titles = spark.createDataFrame([("b1", "One")], "isbn string, title string")
+    found = {(r["user_id"], r["rank"]): r for r in saved_models.recommend_new_readers(rated, readers, vectors, titles, 4).collect()}
+    for user in range(1, 11):
+        own = [(books[b].astype(float), int(r)) for u, b, r in ratings if u == user and b in books]
+        # The best vector has a support of its own: try them all.
+        y, target = np.array([v for v, _ in own]), np.array([r for _, r in own])
+        best, least = np.zeros(3), np.inf
+        for kept in ([i for i in range(3) if mask >> i & 1] for mask in range(1, 8)):
+            x = np.zeros(3)
+            x[kept] = np.linalg.solve(y[:, kept].T @ y[:, kept] + 0.1 * len(own) * np.eye(len(kept)), y[:, kept].T @ target)
+            loss = np.sum((y @ x - target) ** 2) + 0.1 * len(own) * x @ x
+            if (x >= 0).all() and loss < least:
+                best, least = x, loss
+        scores = sorted(((-float(best @ v), b) for b, v in books.items()))[:4]
+        assert [found[user, rank]["score"] for rank in range(1, 5)] == pytest.approx([-s for s, _ in scores], abs=1e-8)
+    assert {u for u, _ in found} == set(range(1, 11)) and {r["title"] for r in found.values() if r["isbn"] == "b1"} <= {"One"}
