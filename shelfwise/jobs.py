@@ -15,6 +15,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.functions.parsing import current_year
 from shelfwise.operators.joins import stored
 from shelfwise.plans import bronze, cleaning, discovery, gold, layer_names, model_release, refresh, reports, saved_models
 from shelfwise.plans import features as feat
@@ -161,8 +162,10 @@ def distinct_age_groups(spark: SparkSession, data: str) -> DataFrame:
     return reports.distinct_age_groups(reports.top_titles_by_age_group(_bands(spark, data)))
 
 
-def top_titles_display(spark: SparkSession, data: str) -> DataFrame:
-    return reports.top_titles_display(reports.top_titles_by_age_group(_bands(spark, data)))
+def top_titles_display(spark: SparkSession, data: str, age_group: str | None = None) -> DataFrame:
+    """Chart rows of all age groups, or of one."""
+    titles = reports.top_titles_by_age_group(_bands(spark, data))
+    return reports.top_titles_display(titles if age_group is None else reports.slice_group(titles, age_group))
 
 
 def rating_distribution(spark: SparkSession, data: str) -> DataFrame:
@@ -173,8 +176,9 @@ def rating_distribution_by_age_group(spark: SparkSession, data: str) -> DataFram
     return reports.rating_distribution_by_age_group(_bands(spark, data))
 
 
-def year_counts(spark: SparkSession, data: str) -> DataFrame:
-    return reports.year_counts(_bands(spark, data))
+def year_counts(spark: SparkSession, data: str, until_now: bool = False) -> DataFrame:
+    """Ratings per plausible publication year, up to a fixed year or up to this one."""
+    return reports.year_counts(_bands(spark, data), current_year() if until_now else reports.AS_OF_YEAR)
 
 
 def top_publication_years(spark: SparkSession, data: str) -> DataFrame:

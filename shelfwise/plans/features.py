@@ -86,11 +86,6 @@ def train_test_split(features: DataFrame, seed: int = SPLIT_SEED, train_percent:
                     .withColumn("part", F.when(F.col("bucket") < train_percent, "train").otherwise("test")))
 
 
-def random_split(features: DataFrame, weights=(0.8, 0.2), seed: int = SPLIT_SEED):
-    """Row-level random split; the parts vary with partitioning, unlike the hash split."""
-    return features.randomSplit(list(weights), seed)
-
-
 def decoded_features(features: DataFrame, users: DataFrame, items: DataFrame, books: DataFrame) -> DataFrame:
     """Features decoded back to user ids, ISBNs and cleaned titles through the dictionaries."""
     u = users.select(F.col("user_index").cast("double").alias("user_index"), "user_id")
