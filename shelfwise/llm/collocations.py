@@ -2,13 +2,13 @@
 
 Phrases of up to five words are counted exactly, per group of texts (such as a language):
 
-1. Words are counted first, then pairs of frequent words. A phrase can't be more frequent than its parts, so a rare
-   word or pair ends a phrase. Which ones are frequent is told to the tasks as bitmaps of fixed size; a collision lets
-   a rare one through, which costs time but changes no count.
-2. Every position that is left gives one window of three to five words. A task counts windows in a trie whose upper
-   levels branch by word number and whose leaves are hash containers of the remaining words; a container that grows
-   too large bursts into a further level. When the trie is full, its largest subtrees leave it whole, as one sorted
-   run for each beginning of three words.
+1. Words are counted first, then pairs of frequent words, by their hashes. A phrase can't be more frequent than its
+   parts, so a rare word or pair ends a phrase. Which ones are frequent is told to the tasks as bitmaps of fixed size;
+   a collision lets a rare one through, which costs time but changes no count.
+2. Frequent pairs are counted by name, and every position where one follows another by a word gives one window of three to
+   five words. A task counts windows in a trie whose upper levels branch by word number and whose leaves are hash
+   containers of the remaining words; a container that grows too large bursts into a further level. When the trie is
+   full, its largest subtrees leave it whole, as one sorted run for each beginning of three words.
 3. Runs meet in the partition of their beginning, where the count of a phrase is the sum over the windows that begin
    with it.
 """
@@ -35,8 +35,10 @@ LEAST_COUNT = 100
 # Bits that tell frequent words, and frequent pairs; 8 MB each for every task, whatever the vocabulary.
 BITMAP_BITS = 1 << 26
 BLOCK_BITS = 32768
-# Distinct words, pairs or windows that a task holds before it passes them on.
+# Distinct words or windows, and occurrences of pairs, that a task holds before it passes them on.
 HELD_ENTRIES = 400_000
+HELD_PAIRS = 4_000_000
+OUTPUT_ROWS = 65_536
 # Windows in a container before it bursts.
 BURST = 4096
 
@@ -106,24 +108,42 @@ class _OfGroup(dict):
         return number
 
 
+class _Occurrences:
+    """Keys of eight bytes, gathered as they occur and counted together."""
+
+    def __init__(self):
+        self.keys, self.size = [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.keys.append(keys)
+        self.size += len(keys)
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different keys with their counts; none are left."""
+        found = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *self.keys]), return_counts=True)
+        self.__init__()
+        return found
+
+
 def _count_pairs(frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, counts = _Numbers(np.frombuffer(frequent.value, dtype=np.uint8)), Counter()
+        numbers, pairs = _Numbers(np.frombuffer(frequent.value, dtype=np.uint8)), _Occurrences()
 
         def flush():
-            rows = [(*numbers.names[pair >> 32], numbers.names[pair & 0xFFFFFFFF][1], n) for pair, n in counts.items()]
-            counts.clear()
-            numbers.clear()
-            return _record_batch(rows, ["group", "first", "second", "n"], [pa.string(), pa.binary(), pa.binary(), pa.int64()])
+            keys, counts = pairs.take()
+            for at in range(0, len(keys), OUTPUT_ROWS):
+                yield pa.record_batch([keys[at : at + OUTPUT_ROWS], counts[at : at + OUTPUT_ROWS].astype(np.int32)], names=["pair", "n"])
 
         for batch in small_slices(batches, 1):
             for group, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = numbers.of_text(group, text.as_py() or "")
                 both = (found[:-1] != 0) & (found[1:] != 0)
-                counts.update((found[:-1][both] << 32 | found[1:][both]).tolist())
-            if len(counts) > HELD_ENTRIES:
-                yield flush()
-        yield flush()
+                pairs.add(numbers.hashes[found[:-1][both]] << 32 | numbers.hashes[found[1:][both]])
+            if pairs.size > HELD_PAIRS:
+                yield from flush()
+            if len(numbers.names) > HELD_ENTRIES:
+                numbers.clear()
+        yield from flush()
     return run
 
 
@@ -187,10 +207,14 @@ class PhraseTrie:
                 yield beginning, [(window[12:], n) for window, n in run]
 
 
-def _windows(numbers: np.ndarray, pairs: np.ndarray, hashes: np.ndarray) -> list[bytes]:
+def _frequent_pairs(numbers: np.ndarray, pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For every position, whether a frequent pair begins there."""
+    both = (numbers[:-1] != 0) & (numbers[1:] != 0)
+    return both & _bitmap_test(pairs, _pair_bit(hashes[numbers[:-1]], hashes[numbers[1:]])).astype(bool)
+
+
+def _windows(numbers: np.ndarray, frequent: np.ndarray) -> list[bytes]:
     """For every position that begins two frequent pairs, the key of up to ``LONGEST`` words from it on."""
-    frequent = (numbers[:-1] != 0) & (numbers[1:] != 0)
-    frequent &= _bitmap_test(pairs, _pair_bit(hashes[numbers[:-1]], hashes[numbers[1:]])).astype(bool)
     rare = np.append(np.flatnonzero(~frequent), len(frequent))
     starts = np.flatnonzero(frequent[:-1] & frequent[1:])
     ends = np.minimum(rare[np.searchsorted(rare, starts)] + 1, starts + LONGEST)
@@ -201,27 +225,39 @@ def _windows(numbers: np.ndarray, pairs: np.ndarray, hashes: np.ndarray) -> list
 def _count_windows(frequent, pairs, held: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, of_pairs = (np.frombuffer(b.value, dtype=np.uint8) for b in (frequent, pairs))
-        numbers, trie = _Numbers(words), PhraseTrie()
+        numbers, trie, twos = _Numbers(words), PhraseTrie(), _Occurrences()
 
         def text(key: bytes) -> bytes:
             return b" ".join(numbers.names[i][1] for i in np.frombuffer(key, dtype="<u4").tolist())
 
-        def runs(keep: int) -> Iterator[pa.RecordBatch]:
-            rows = [(numbers.names[int.from_bytes(beginning[:4], "little")][0], text(beginning), [text(rest) for rest, _ in found], [n for _, n in found])
-                    for beginning, found in trie.spill(keep)]
-            yield _record_batch(rows, ["group", "beginning", "rests", "counts"],
-                                [pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())])
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return _record_batch(rows, ["group", "beginning", "rests", "counts"],
+                                 [pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32())])
+
+        def runs(keep: int) -> pa.RecordBatch:
+            return batch_of([(numbers.names[int.from_bytes(beginning[:4], "little")][0], text(beginning), [text(rest) for rest, _ in found], [n for _, n in found])
+                             for beginning, found in trie.spill(keep)])
+
+        def pair_rows() -> pa.RecordBatch:
+            return batch_of([(numbers.names[pair >> 32][0], numbers.names[pair >> 32][1] + b" " + numbers.names[pair & 0xFFFFFFFF][1], [b""], [n])
+                             for pair, n in zip(*(found.tolist() for found in twos.take()))])
 
         for batch in small_slices(batches, 1):
             for group, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = numbers.of_text(group, content.as_py() or "")
-                trie.add(_windows(found, of_pairs, numbers.hashes))
+                begins = _frequent_pairs(found, of_pairs, numbers.hashes)
+                twos.add(found[:-1][begins] << 32 | found[1:][begins])
+                trie.add(_windows(found, begins))
                 if trie.size > held:
-                    yield from runs(held // 2)
-            if len(numbers.names) > held:  # numbers can only be given anew while the trie is empty
-                yield from runs(0)
+                    yield runs(held // 2)
+            if twos.size > HELD_PAIRS:
+                yield pair_rows()
+            if len(numbers.names) > held:  # numbers can only be given anew while nothing is held
+                yield runs(0)
+                yield pair_rows()
                 numbers.clear()
-        yield from runs(0)
+        yield runs(0)
+        yield pair_rows()
     return run
 
 
@@ -258,20 +294,19 @@ def phrase_counts(docs: DataFrame, text_col: str, group_col: str, least: int = L
                   .agg(F.sum("n").alias("f")).checkpoint())
     singles = words.where(F.col("f") >= least)
     frequent = _bitmap(singles.select((_word_hash("group", "phrase") % BITMAP_BITS).alias("bit")))
-    pairs = (texts.mapInArrow(_count_pairs(frequent), "group string, first binary, second binary, n long").groupBy("group", "first", "second")
-                  .agg(F.sum("n").alias("f")).where(F.col("f") >= least).checkpoint())
-    frequent_pairs = _bitmap(pairs.select(_pair_bit(_word_hash("group", "first"), _word_hash("group", "second")).alias("bit")))
-    runs = texts.mapInArrow(_count_windows(frequent, frequent_pairs, held), "group string, beginning binary, rests array<binary>, counts array<long>")
-    # Every window counts for the phrases that begin it, the shortest being the beginning itself.
+    # Only hashes of pairs are exchanged here; a pair is never rarer than its hash says, and the next step counts those that are left.
+    pairs = texts.mapInArrow(_count_pairs(frequent), "pair long, n int").groupBy("pair").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    frequent_pairs = _bitmap(pairs.select(_pair_bit(F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)).alias("bit")))
+    runs = texts.mapInArrow(_count_windows(frequent, frequent_pairs, held), "group string, beginning binary, rests array<binary>, counts array<int>")
+    # Every window counts for the phrases of three words and more that begin it, the shortest being the beginning itself.
     opened = (runs.repartition("group", "beginning").select("group", "beginning", F.explode(F.arrays_zip("rests", "counts")).alias("w"))
                   .select("group", "beginning", F.filter(F.split(F.col("w.rests").cast("string"), " "), lambda x: x != "").alias("rest"), F.col("w.counts").alias("n")))
     ends = F.transform(F.sequence(F.lit(0), F.size("rest")), lambda k: F.slice("rest", 1, k))
     longer = (opened.select("group", "beginning", F.explode(ends).alias("rest"), "n").groupBy("group", "beginning", "rest")
                     .agg(F.sum("n").alias("f")).where(F.col("f") >= least))
-    text = lambda name: F.col(name).cast("string")
     phrases = (singles.select("group", "phrase", F.lit(1).alias("size"), "f")
-               .unionByName(pairs.select("group", F.concat_ws(" ", text("first"), text("second")).alias("phrase"), F.lit(2).alias("size"), "f"))
-               .unionByName(longer.select("group", F.concat_ws(" ", text("beginning"), "rest").alias("phrase"), (F.size("rest") + 3).alias("size"), "f")))
+               .unionByName(longer.select("group", F.concat_ws(" ", F.col("beginning").cast("string"), "rest").alias("phrase"), "f")
+                                  .withColumn("size", F.size(F.split("phrase", " ")))))
     return phrases.checkpoint(), words.groupBy("group").agg(F.sum("f").alias("n"))
 
 
