@@ -8,6 +8,7 @@ session's shared workspace (see ``shelfwise.session.workspace``).
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import hashlib
 import os
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions.parsing import current_year
 from shelfwise.operators.joins import stored
-from shelfwise.plans import bronze, cleaning, discovery, gold, layer_names, model_release, refresh, reports, saved_models
+from shelfwise.plans import adjusted_scores, backtest, bronze, cleaning, discovery, gold, layer_names, model_release, refresh, reports, saved_models
 from shelfwise.plans import features as feat
 from shelfwise.plans import insights as ins
 from shelfwise.plans import recommender as rec
@@ -391,6 +392,16 @@ def tune_recommender(spark: SparkSession, data: str, run_id: str | None = None)
     return spark.createDataFrame(results, ddl)
 
 
+def backtest_recommender(spark: SparkSession, data: str, first_month: str = "2026-07-01", months: int = 6) -> DataFrame:
+    """Test month by month how well a model of the earlier ratings predicts the month's."""
+    tested = backtest.months_from(dt.date.fromisoformat(first_month), months)
+    root = _features_root(spark, data)
+    if root is None:
+        return spark.createDataFrame([(month, 0, 0, None, None) for month in tested], backtest.BACKTEST_DDL)
+    return backtest.backtest_recommender(_silver(spark, data), spark.read.parquet(f"{root}/user_dictionary"),
+                                         spark.read.parquet(f"{root}/item_dictionary"), tested)
+
+
 # ---- saved models -------------------------------------------------------------------
 
 def _saved_vectors(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
@@ -443,6 +454,10 @@ def rating_bursts(spark: SparkSession, data: str) -> DataFrame:
     return discovery.rating_bursts(_silver(spark, data), spark.read.parquet(table_path(data, "rating_times")))
 
 
+def adjusted_book_scores(spark: SparkSession, data: str) -> DataFrame:
+    return adjusted_scores.adjusted_book_scores(_silver(spark, data))
+
+
 def isbn_repairs(spark: SparkSession, data: str) -> DataFrame:
     return discovery.isbn_repairs(read_dataset_table(spark, data, "books"), read_dataset_table(spark, data, "ratings"))
 

@@ -165,3 +165,22 @@ def test_streams_without_their_checkpoint_lose_no_row(spark, scratch):
             assert table_fingerprint(job(f"{scratch}/{name}", f"{scratch}/c-{name}")) == want
         else:
             assert table_fingerprint(job(f"{scratch}/{name}", f"{scratch}/lost-{name}")) == want
+
+
+def test_hours_count_late_ratings_and_readers_once(spark, scratch):
+    first, second = _two_drops()
+    # Made up for the test: all of the first drop in one hour, one later rating in the same hour, one clock far ahead.
+    seconds = [(r[3], r[4], 7200 + r[4]) for r in first] + [(second[0][3], second[0][4], 7300), (second[1][3], second[1][4], 4_000_000_000),
+                                                           (second[2][3], second[2][4], None)]
+    times = spark.createDataFrame(seconds + seconds[:1], "src_file string, src_line long, rated_at long")
+    catch_up = lambda: {r["hour"]: (r["ratings"], r["readers"]) for r in live.stream_hourly_activity(
+        spark, f"{scratch}/landing", times, f"{scratch}/hours", f"{scratch}/ckpt").collect()}
+    _land(spark, f"{scratch}/landing", first, "d1")
+    two = dt.datetime(1970, 1, 1, 2)
+    assert catch_up() == {two: (len(first), len({r[0] for r in first}))}
+    _land(spark, f"{scratch}/landing", second, "d2")
+    hours = catch_up()
+    assert hours[two] == (len(first) + 1, len({r[0] for r in first + second[:1]}))
+    assert hours[dt.datetime(2096, 10, 2, 7)] == (1, 1)
+    assert hours[None] == (len(second) - 2, len({r[0] for r in second[2:]} - {None}))
+    assert catch_up() == hours
