@@ -93,8 +93,10 @@ def secret_positions(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Where every document holds passwords, keys and other random strings."""
     docs = _read(spark, dataset_dir, "documents").select("doc_id", "text")
     found = scan_secrets(docs, "doc_id", "text", character_ratios(labelled_strings(docs, "doc_id", "text")))
-    of_kind = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(PATTERNS)]
-    return found.select("doc.doc_id", *of_kind, F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
+    # A lambda with a second parameter would be given the position in the list.
+    of_kind = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(PATTERNS)]
+    return found.select("doc.doc_id", *counts, F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
 
 
 def document_token_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -186,6 +186,14 @@ def test_secrets(spark, odd):
     assert held.where((evidence(F.col("s"), ratios) > 0) != F.col("y")).count() <= 2
 
 
+def test_secrets_are_counted_by_kind(spark, scratch):
+    # Made up for the test.
+    token, access = hashlib.sha256(b"made up").hexdigest()[:40], "AKIA" + "Q7" * 8
+    documents(spark, [f'token = "{token}"', f"{token} {access} {access}", access, "plain words", None]).write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.secret_positions(spark, scratch).select("doc_id", "n_assign", "n_access", "n_hex").orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(0, 1, 0, 1), (1, 0, 2, 1), (2, 0, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
+
+
 def test_random_keys_behind_names_and_paths(spark):
     # The keys are made up for the test.
     draw = random.Random(5)
