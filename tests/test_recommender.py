@@ -8,6 +8,7 @@ non-negative factorisation can learn.
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -132,3 +133,18 @@ def test_zero_factor_users_get_smallest_indices(spark):
     for r in rec.recommend_excluding_rated(model, df.where("user_index = 0 and item_index < 3"), 5).collect():
         excl.setdefault(r["user_index"], []).append((r["rank"], r["item_index"]))
     assert sorted(excl[0]) == [(k + 1, items[k + 3]) for k in range(5)]
+
+
+def test_training_deletes_what_earlier_iterations_shuffled(spark):
+    ratings = [(u, i, float((u * i) % 11)) for u in range(60) for i in range(u % 5, 50, 5)]
+    train = spark.createDataFrame(ratings, "user_index int, item_index int, rating float").checkpoint()
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    def left_by(every):
+        before = files()
+        model = rec.als_estimator(num_blocks=4).setCheckpointInterval(every).fit(train)
+        time.sleep(2)  # files are deleted in the background
+        return files() - before, {r["id"]: r["features"] for r in model.userFactors.collect()}
+
+    (stored, factors), (kept, same) = left_by(rec.als_estimator().getCheckpointInterval()), left_by(-1)
+    assert stored < kept / 2 and factors == same
