@@ -62,7 +62,13 @@ def approx_distinct_readers_per_book(silver: DataFrame) -> DataFrame:
 
 
 def approx_distinct_books_by_location(silver: DataFrame) -> DataFrame:
-    return approx_distinct(silver, "location", "isbn", "books")
+    """Estimated number of different books rated from each reader location text.
+
+    A location's ratings lie all over Silver. So different pairs are dealt out by location first: a task then keeps registers
+    for its own locations only, where it would otherwise need them for nearly all of them.
+    """
+    pairs = silver.select("location", "isbn").distinct().repartition("location")
+    return approx_distinct(pairs, "location", "isbn", "books")
 
 
 def approx_rating_quantiles_per_book(silver: DataFrame) -> DataFrame:

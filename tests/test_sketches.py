@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 from shelfwise.operators.sketches import approx_distinct, heavy_hitters, histogram_quantiles
+from shelfwise.plans.insights import approx_distinct_books_by_location
 
 
 def _rows(seed=3):
@@ -53,3 +54,11 @@ def test_heavy_hitters_exact_threshold(spark):
     got = {r["g"]: r["c"] for r in heavy_hitters(df, "g", 0.05, "c").collect()}
     counts = Counter(g for g, _, _ in rows)
     assert got == {g: c for g, c in counts.items() if c >= 0.05 * len(rows)}
+
+
+def test_registers_of_locations_are_not_exchanged(spark):
+    silver = spark.range(0, 4000, 1, 8).selectExpr("concat('town ', id % 100) AS location", "cast(id AS string) AS isbn")
+    estimates = approx_distinct_books_by_location(silver)
+    plan = estimates._jdf.queryExecution().executedPlan().toString()
+    assert "approx_count_distinct" not in plan[plan.index("Exchange"):]
+    assert all(abs(r["books"] - 40) <= 14 for r in estimates.collect())
