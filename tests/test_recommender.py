@@ -140,11 +140,19 @@ def test_training_deletes_what_earlier_iterations_shuffled(spark):
     train = spark.createDataFrame(ratings, "user_index int, item_index int, rating float").checkpoint()
     files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
 
+    def settled():
+        # Files are deleted in the background, so wait until their number stays the same.
+        counts = [files()]
+        while len(counts) < 60 and (len(counts) < 5 or len(set(counts[-5:])) > 1):
+            time.sleep(0.5)
+            counts.append(files())
+        return counts[-1]
+
     def left_by(every):
-        before = files()
+        spark._jvm.System.gc()  # what earlier work left is deleted before, not while, files are counted
+        before = settled()
         model = rec.als_estimator(num_blocks=4).setCheckpointInterval(every).fit(train)
-        time.sleep(2)  # files are deleted in the background
-        return files() - before, {r["id"]: r["features"] for r in model.userFactors.collect()}
+        return settled() - before, {r["id"]: r["features"] for r in model.userFactors.collect()}
 
     (stored, factors), (kept, same) = left_by(rec.als_estimator().getCheckpointInterval()), left_by(-1)
     assert stored < kept / 2 and factors == same
