@@ -236,7 +236,7 @@ def _features_root(spark: SparkSession, data: str) -> str | None:
     root = f"{_version_root(spark, data)}/model"
     with _FEATURES_LOCK:
         if not completed_table_exists(spark, f"{root}/features"):
-            written = feat.build_features(_silver(spark, data), root)
+            written = feat.build_features(_scores(spark, data), root)
             if not written["written"]:
                 return None
     return root

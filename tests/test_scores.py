@@ -40,9 +40,10 @@ def test_some_columns_of_silver_have_the_same_rows(spark, landed):
         assert len(expected) == 4
 
 
-def test_summary_writes_only_what_it_needs(spark, landed):
+def test_summary_and_features_write_only_what_they_need(spark, landed):
     summary = {tuple(row) for row in jobs.book_summary(spark, landed).collect()}
     assert summary == {("b1", "One", 10 / 3, 3), ("b2", "Two", 9.0, 1)}
+    assert jobs.model_features(spark, landed).count() == 4
     versions = f"{workspace(spark, landed)}/versions".removeprefix("file:")
     (version,) = os.listdir(versions)
     assert spark.read.parquet(f"{versions}/{version}/scores").columns == jobs.SCORE_COLUMNS
