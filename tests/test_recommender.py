@@ -138,10 +138,10 @@ def test_zero_factor_users_get_smallest_indices(spark):
 def test_training_deletes_what_earlier_iterations_shuffled(spark):
     ratings = [(u, i, float((u * i) % 11)) for u in range(60) for i in range(u % 5, 50, 5)]
     train = spark.createDataFrame(ratings, "user_index int, item_index int, rating float").checkpoint()
-    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    files = lambda: frozenset(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n"))
 
     def settled():
-        # Files are deleted in the background, so wait until their number stays the same.
+        # Files are deleted in the background, so wait until they stay the same.
         counts = [files()]
         while len(counts) < 60 and (len(counts) < 5 or len(set(counts[-5:])) > 1):
             time.sleep(0.5)
@@ -152,7 +152,8 @@ def test_training_deletes_what_earlier_iterations_shuffled(spark):
         spark._jvm.System.gc()  # what earlier work left is deleted before, not while, files are counted
         before = settled()
         model = rec.als_estimator(num_blocks=4).setCheckpointInterval(every).fit(train)
-        return settled() - before, {r["id"]: r["features"] for r in model.userFactors.collect()}
+        return len(settled() - before), {  # files of earlier work may still go meanwhile
+            r["id"]: r["features"] for r in model.userFactors.collect()}
 
     (stored, factors), (kept, same) = left_by(rec.als_estimator().getCheckpointInterval()), left_by(-1)
     assert stored < kept / 2 and factors == same
